@@ -7,9 +7,11 @@ counting) stays JVM-side.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ HANDLE_CHARS = r"\p{L}\p{N}_"
 
 NFKC_SQL_NAME = "postwave_nfkc"
 
+# Ship this module's UDF bodies by value, so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _nfkc(value):
     if value is None:
