@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 WORD_PATTERN = r"[\p{L}\p{N}]+"
 KEYWORD_TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -34,7 +35,7 @@ def _nfkc(value):
     return unicodedata.normalize("NFKC", value)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfkc(texts: pd.Series) -> pd.Series:
     """NFKC-normalise each text; nulls stay null."""
     return texts.map(_nfkc)

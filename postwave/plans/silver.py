@@ -20,7 +20,8 @@ from postwave.session import read_table, scratch_dir, use_utc
 
 # Winner order inside an edit chain: the largest numeric id, then the latest
 # landing stamp, then the topic that sorts first.
-CURRENT_ORDER = [F.col("vid").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc()]
+def current_order():
+    return [F.col("vid").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc()]
 
 
 def tagged_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +38,7 @@ def keyed_versions(tagged: DataFrame) -> DataFrame:
 
 def current_rows(tagged: DataFrame, keys: Sequence[str] = ("pk_id",)) -> DataFrame:
     """The winning landed row of every key, with all landed and derived columns."""
-    return apply_changes_scd1(keyed_versions(tagged), keys, CURRENT_ORDER)
+    return apply_changes_scd1(keyed_versions(tagged), keys, current_order())
 
 
 def to_silver(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:

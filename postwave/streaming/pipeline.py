@@ -29,11 +29,13 @@ from postwave.operators.models import TermVoteModels
 from postwave.operators.posts import SILVER_COLUMNS, filter_language
 from postwave.plans.gold import score
 from postwave.plans.keyphrases import keyword_table
-from postwave.plans.silver import CURRENT_ORDER, keyed_versions, to_silver
+from postwave.plans.silver import current_order, keyed_versions, to_silver
 from postwave.session import bounded_broadcast
 from postwave.streaming.landing import read_landing_stream
 
-LOG_ORDER = [F.col("id").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc(), F.col("batch_id").desc()]
+def log_order():
+    """Current-row order over the silver log; ``batch_id`` breaks ties between identical rows."""
+    return [F.col("id").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc(), F.col("batch_id").desc()]
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ class PipelineTables:
 
 def batch_winners(batch: DataFrame) -> DataFrame:
     """Silver rows of one batch's winners, with ``stamp`` kept for ordering across batches."""
-    rows = apply_changes_scd1(keyed_versions(batch), ["pk_id"], CURRENT_ORDER)
+    rows = apply_changes_scd1(keyed_versions(batch), ["pk_id"], current_order())
     return to_silver(rows, extra=["stamp"])
 
 
@@ -155,7 +157,7 @@ def silver_log(spark: SparkSession, tables: PipelineTables) -> DataFrame:
 
 def current_silver_rows(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     """Latest silver row per ``pk_id``, with ``stamp`` and ``batch_id``."""
-    return apply_changes_scd1(silver_log(spark, tables), ["pk_id"], LOG_ORDER)
+    return apply_changes_scd1(silver_log(spark, tables), ["pk_id"], log_order())
 
 
 def current_silver(spark: SparkSession, tables: PipelineTables) -> DataFrame:
@@ -190,7 +192,7 @@ def compact_silver(spark: SparkSession, tables: PipelineTables) -> int:
     version = 1 if snap is None else snap[0] + 1
     if max_batch is None:
         return version - 1
-    current = apply_changes_scd1(silver_log(spark, tables).where(F.col("batch_id") <= max_batch), ["pk_id"], LOG_ORDER)
+    current = apply_changes_scd1(silver_log(spark, tables).where(F.col("batch_id") <= max_batch), ["pk_id"], log_order())
     current.write.mode("overwrite").parquet(f"{tables.snapshots}/version={version}")
     spark.createDataFrame([(version, int(max_batch))], "version INT, max_batch_id BIGINT").write.mode("append").parquet(
         tables.manifest
