@@ -15,22 +15,21 @@ expression backs both the DataFrame columns and the SQL functions.
 from __future__ import annotations
 
 import sys
-import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
-import regex
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from postwave.functions.text import WORD_PATTERN, normalise_sql, register_text_functions
+from postwave.operators.lexicon import NO_VOTES, LexiconCompleter
+from postwave.operators.lexicon import vote as lexicon_vote
 from postwave.session import CONFIG_ROW_LIMIT
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NO_VOTES = "other"
 MAX_PROMPTS_PER_CALL = 2047
 
 
@@ -126,25 +125,11 @@ class TermVoteModels:
     # ---- Python-side scoring, for batch-limited model calls ----------------
 
     def predict_one(self, model: str, text: str | None) -> str | None:
-        if text is None:
-            return None
-        norm = unicodedata.normalize("NFKC", text).lower()
-        lex = self.lexicons.get(model, {})
-        counts: dict[str, int] = {}
-        for tok in regex.findall(WORD_PATTERN, norm):
-            for label in lex.get(tok, ()):
-                counts[label] = counts.get(label, 0) + 1
-        if not counts:
-            return NO_VOTES
-        return min(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0]
+        return lexicon_vote(self.lexicons.get(model, {}), text)
 
     def completer(self, model: str) -> Callable[[list[str]], list[str]]:
         """A completion-style callable: prompts in, one label token (with a leading space) per prompt out."""
-
-        def complete(prompts: list[str]) -> list[str]:
-            return [" " + self.predict_one(model, p) for p in prompts]
-
-        return complete
+        return LexiconCompleter(self.lexicons.get(model, {}))
 
 
 def vote_by_join(posts: DataFrame, norm: str, model_col: str, terms: DataFrame, out: str, key: str = "pk_id") -> DataFrame:
