@@ -66,13 +66,15 @@ def keywords_column(norm: str, top_n: int = 5) -> Column:
     return F.expr(keyword_sql(f"`{norm}`", top_n))
 
 
-def extract_keywords(df: DataFrame, text: str = "text", keep: tuple[str, ...] = ("pk_id",), top_n: int = 5) -> DataFrame:
+def extract_keywords(
+    df: DataFrame, text: str = "text", keep: tuple[str, ...] = ("pk_id",), top_n: int = 5, norm_col: str | None = None
+) -> DataFrame:
     """One row per input row and keyphrase: ``keep`` columns, ``rank``, ``entity``, ``score``.
 
     Rows without a candidate give no row.  Normalisation, extraction and
     the explode happen in one projection so the UDF runs once per row.
     """
-    norm = df.select(*keep, normalise(F.col(text)).alias("_norm"))
+    norm = df.select(*keep, (F.col(norm_col) if norm_col else normalise(F.col(text))).alias("_norm"))
     return norm.select(*keep, F.inline(keywords_column("_norm", top_n))).drop("score_text")
 
 

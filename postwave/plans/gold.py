@@ -30,14 +30,21 @@ def with_routes(posts: DataFrame, spark: SparkSession, root: str) -> DataFrame:
     return posts.join(routes(spark, root), "topic", "inner")
 
 
-def score(posts: DataFrame, models: TermVoteModels, custom_model_col: str | None = "route", custom_model: str | None = None) -> DataFrame:
+def score(
+    posts: DataFrame,
+    models: TermVoteModels,
+    custom_model_col: str | None = "route",
+    custom_model: str | None = None,
+    norm_col: str | None = None,
+) -> DataFrame:
     """Add ``class_general_label`` and ``class_custom`` to silver rows.
 
     The custom label comes from the model named in ``custom_model_col`` of
     each row (routing as data), or from the fixed ``custom_model``.
-    Normalisation runs once per row and both labels reuse it.
+    Normalisation runs once per row and both labels reuse it; pass
+    ``norm_col`` when the rows already carry normalised text.
     """
-    normed = posts.withColumn("_norm", normalise(F.col("text")))
+    normed = posts.withColumn("_norm", F.col(norm_col) if norm_col else normalise(F.col("text")))
     custom = (
         models.vote("_norm", custom_model) if custom_model is not None
         else models.vote_by_column("_norm", custom_model_col)

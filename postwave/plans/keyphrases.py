@@ -28,9 +28,9 @@ from postwave.session import use_utc
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def keyword_table(posts: DataFrame, lang: str = "en") -> DataFrame:
+def keyword_table(posts: DataFrame, lang: str = "en", norm_col: str | None = None) -> DataFrame:
     """One row per current post in ``lang`` and keyphrase: topic, id, pk_id, text, entity, score."""
-    kws = extract_keywords(filter_language(posts, lang), keep=("topic", "id", "pk_id", "text"))
+    kws = extract_keywords(filter_language(posts, lang), keep=("topic", "id", "pk_id", "text"), norm_col=norm_col)
     return kws.select("topic", "id", "pk_id", "text", "entity", "score")
 
 

@@ -1,9 +1,15 @@
 """The landing zone as a file stream with a fixed schema.
 
-Layout: ``<root>/folder=<folder>/kind=data/run=<yyyyMMdd_HHmmss>/*.json``,
-one JSON object per line.  The partition values are filled in from the path
-by the file source, so no schema is inferred per batch and each file is read
-exactly once per checkpoint.
+Layout: ``<root>/data/<folder>/<yyyyMMdd_HHmmss>.json`` (one file per poll
+run, one JSON object per line), or the partitioned form
+``<root>/data/folder=<folder>/run=<yyyyMMdd_HHmmss>/part-*`` that a Spark
+writer produces.  Author and place objects sit beside it under
+``<root>/users`` and ``<root>/places``.
+
+The stream lists ``<root>/data`` recursively without partition inference and
+takes folder and stamp from each file's path, so listing stays a few calls
+per folder however many runs have landed, no schema is inferred per batch,
+and each file is read exactly once per checkpoint.
 """
 
 from __future__ import annotations
@@ -23,7 +29,7 @@ LANDED_POST_DDL = (
     "reply_count: BIGINT, retweet_count: BIGINT>, "
     "referenced_tweets ARRAY<STRUCT<type: STRING, id: STRING>>"
 )
-PARTITION_DDL = "folder STRING, kind STRING, run STRING"
+PATH_PATTERN = r"/data/(?:folder=)?([^/]+)/(?:run=)?(\d{8}_\d{6})"
 
 
 def landed_columns(schema: str | StructType = LANDED_POST_DDL) -> list[str]:
@@ -43,12 +49,20 @@ def read_landing_stream(
     Rows whose folder has no topic are dropped.  ``source_file`` is written
     as ``landing/<folder>/data/<stamp>.json``.
     """
-    reader = spark.readStream.schema(f"{schema}, {PARTITION_DDL}").option("basePath", root)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.json(f"{root}/folder=*/kind=data/run=*")
+    raw = reader.json(f"{root}/data")
+    # File paths arrive URL-encoded; partition folders are escaped once more by the writer.
+    path = F.url_decode(F.col("_metadata.file_path"))
+    path = F.when(path.contains("/folder="), F.url_decode(path)).otherwise(path)
+    located = raw.select(
+        "*",
+        F.regexp_extract(path, PATH_PATTERN, 1).alias("folder"),
+        F.regexp_extract(path, PATH_PATTERN, 2).alias("run"),
+    )
     labels = bounded_broadcast(topics.select("folder", "topic"))
-    tagged = raw.where(F.col("kind") == "data").join(labels, "folder", "inner")
+    tagged = located.join(labels, "folder", "inner")
     source_file = F.concat(F.lit("landing/"), F.col("folder"), F.lit("/data/"), F.col("run"), F.lit(".json"))
     return tagged.select(
         *landed_columns(schema), source_file.alias("source_file"), "topic", stamp_to_time(F.col("run")).alias("stamp"), "folder"

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postwave.functions.text import normalise
 from postwave.operators.changes import apply_changes_scd1
 from postwave.operators.models import TermVoteModels
 from postwave.operators.posts import SILVER_COLUMNS, filter_language
@@ -85,19 +86,21 @@ def process_batch(
     lang: str = "en",
 ) -> None:
     """Apply one micro-batch: gold first, silver last, each into its own ``batch_id`` folder."""
-    winners = batch_winners(batch).withColumn("batch_id", F.lit(batch_id)).persist()
+    winners = batch_winners(batch).persist()
+    # English rows carry their normalised text once, for both models and keyphrases.
+    english = filter_language(winners, lang).withColumn("_norm", normalise(F.col("text"))).persist()
     try:
-        english = filter_language(winners, lang)
         if custom_model is not None:
-            preds = score(english, models, custom_model=custom_model)
+            preds = score(english, models, custom_model=custom_model, norm_col="_norm")
         else:
-            preds = score(english.join(route_table, "topic", "inner"), models)
-        preds = preds.join(english.select("pk_id", "batch_id"), "pk_id")
+            preds = score(english.join(route_table, "topic", "inner"), models, norm_col="_norm")
+        preds = preds.withColumn("batch_id", F.lit(batch_id))
         preds.write.mode("overwrite").parquet(f"{tables.predictions_log}/batch_id={batch_id}")
-        kws = keyword_table(english).withColumn("batch_id", F.lit(batch_id))
+        kws = keyword_table(english, lang, norm_col="_norm").withColumn("batch_id", F.lit(batch_id))
         kws.write.mode("overwrite").parquet(f"{tables.keywords_log}/batch_id={batch_id}")
-        winners.drop("batch_id").write.mode("overwrite").parquet(f"{tables.silver_log}/batch_id={batch_id}")
+        winners.write.mode("overwrite").parquet(f"{tables.silver_log}/batch_id={batch_id}")
     finally:
+        english.unpersist()
         winners.unpersist()
 
 
