@@ -37,6 +37,23 @@ def landed_columns(schema: str | StructType = LANDED_POST_DDL) -> list[str]:
     return [f.name for f in st.fields]
 
 
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+SPARK_DEFAULT_LISTING_PARALLELISM = "10000"
+
+
+def tune_file_listing(spark: SparkSession) -> None:
+    """Bound the tasks Spark uses to look up each micro-batch's files.
+
+    A micro-batch names its files explicitly, and past a few dozen paths
+    Spark looks them up with a distributed job of up to 10,000 tasks, one
+    per file; with small landing files that job costs more than the batch.
+    Twice the default parallelism keeps the lookup distributed but batched.
+    A value the session already sets is left alone.
+    """
+    if spark.conf.get(LISTING_PARALLELISM, SPARK_DEFAULT_LISTING_PARALLELISM) == SPARK_DEFAULT_LISTING_PARALLELISM:
+        spark.conf.set(LISTING_PARALLELISM, str(max(8, 2 * spark.sparkContext.defaultParallelism)))
+
+
 def read_landing_stream(
     spark: SparkSession,
     root: str,
@@ -49,6 +66,7 @@ def read_landing_stream(
     Rows whose folder has no topic are dropped.  ``source_file`` is written
     as ``landing/<folder>/data/<stamp>.json``.
     """
+    tune_file_listing(spark)
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
