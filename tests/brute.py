@@ -26,7 +26,8 @@ def current_posts(root, extra_sql=""):
     con.execute("SET TimeZone='UTC'")
     for name in ("landed_posts", "search_topics", "model_terms", "landed_users"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{root}/{name}.parquet'")
-    return con, con.execute(f"WITH c AS ({reference_sql.statement('current_posts')}) SELECT * FROM c {extra_sql}").fetchdf()
+    df = con.execute(f"WITH c AS ({reference_sql.statement('current_posts')}) SELECT * FROM c {extra_sql}").fetchdf()
+    return con, df.astype(object).where(df.notna(), None)
 
 
 def lexicons(con):
