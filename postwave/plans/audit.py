@@ -12,15 +12,20 @@ from postwave.plans.silver import keyed_versions, tagged_landed
 from postwave.session import read_table, use_utc
 
 
-def _distinct_rows(landed: DataFrame) -> DataFrame:
-    """Collapse exact repeats: one row per distinct landed row, with its multiplicity."""
-    return landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_n"))
+def _distinct_rows(landed: DataFrame, keep: list[str]) -> DataFrame:
+    """Collapse exact repeats: one row per distinct landed row, with its multiplicity ``_n``.
+
+    Rows are compared through a SHA-256 digest of all their columns, so only
+    the digest and the ``keep`` columns are shuffled, not the texts.
+    """
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in landed.columns])), 256).alias("_digest")
+    return landed.select(*keep, digest).groupBy(*keep, "_digest").agg(F.count(F.lit(1)).alias("_n"))
 
 
 def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: rows, distinct and malformed ids, bad times, repeats, time range, delay."""
     use_utc(spark)
-    rows = _distinct_rows(read_table(spark, root, "landed_posts"))
+    rows = _distinct_rows(read_table(spark, root, "landed_posts"), ["source_file", "id", "created_at"])
     created = parse_iso(F.col("created_at"))
     agg = rows.groupBy("source_file").agg(
         F.sum("_n").alias("rows"),
@@ -44,8 +49,9 @@ def landing_file_audit(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Post versions (by landed id text) delivered in more than one row."""
     use_utc(spark)
-    rows = _distinct_rows(read_table(spark, root, "landed_posts"))
-    likes = F.col("public_metrics.like_count")
+    landed = read_table(spark, root, "landed_posts")
+    rows = _distinct_rows(landed.withColumn("_likes", F.col("public_metrics.like_count")), ["id", "source_file", "_likes"])
+    likes = F.col("_likes")
     agg = rows.groupBy("id").agg(
         F.sum("_n").alias("rows"),
         F.countDistinct("source_file").alias("files"),

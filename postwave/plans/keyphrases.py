@@ -151,10 +151,11 @@ def keyword_heavy_hitters_approx(spark: SparkSession, root: str, support: float
 
     partial = kws.select("topic", "entity").mapInPandas(summarise, "topic string, entity string, c long")
     summed = partial.groupBy("topic", "entity").agg(F.sum("c").alias("c"))
+    # The (counters + 1)-th largest merged counter per topic; the rank filter
+    # plans as a partial top-k, so no task gathers a topic's summaries.
     w = Window.partitionBy("topic").orderBy(F.col("c").desc(), F.col("entity").asc())
-    cut = summed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == counters + 1).select(
-        "topic", F.col("c").alias("_cut")
-    )
+    top = summed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= counters + 1)
+    cut = top.where(F.col("_r") == counters + 1).select("topic", F.col("c").alias("_cut"))
     est = summed.join(cut, "topic", "left").select(
         "topic", "entity", (F.col("c") - F.coalesce(F.col("_cut"), F.lit(0))).alias("posts")
     )
