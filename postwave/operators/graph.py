@@ -94,12 +94,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
     ).select("v", F.coalesce("component", "v").alias("component"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300, checkpoint_every: int = 10
+) -> DataFrame:
     """PageRank with dangling-mass redistribution, iterated to an L1 change below ``tol``.
 
     ``nodes`` has column ``node``; ``edges`` has ``src, dst, weight`` (weights
     summed per pair).  Each iteration shuffles only the contributions, and
-    reads two scalars (dangling mass, change) on the driver.
+    reads two scalars (dangling mass, change) on the driver.  Ranks are
+    persisted between iterations and checkpointed every ``checkpoint_every``.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -124,8 +127,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             (F.lit(base + damping * dangling / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = _cut(new)
+        new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
+        ranks.unpersist()
         ranks = new.drop("_old")
         if delta < tol:
             break

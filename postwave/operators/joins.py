@@ -17,14 +17,18 @@ def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > threshold).select(key)
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "left", fraction: float = 0.001) -> DataFrame:
+def skew_safe_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "left", fraction: float = 0.001, hot: DataFrame | None = None
+) -> DataFrame:
     """Join ``left`` to ``right`` (unique on ``key``) without one task taking a hot key's rows.
 
     Rows of ``left`` with a hot key meet a broadcast copy of the matching
     ``right`` rows (at most ``1 / fraction`` of them, one per key); all other
     rows take the ordinary shuffled join.  The union is the plain join.
+    ``hot`` may name the hot keys from a cheaper source than ``left``; which
+    keys count as hot changes only the balance, never the result.
     """
-    hot = F.broadcast(hot_keys(left, key, fraction))
+    hot = F.broadcast(hot if hot is not None else hot_keys(left, key, fraction))
     right_hot = F.broadcast(right.join(hot, key, "left_semi"))
     left_hot = left.join(hot, key, "left_semi")
     left_cold = left.join(hot, key, "left_anti")

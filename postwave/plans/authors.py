@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postwave.functions.paths import stamp_time
 from postwave.functions.times import parse_iso
-from postwave.operators.joins import skew_safe_join
+from postwave.operators.joins import hot_keys, skew_safe_join
 from postwave.plans.silver import current_posts
 from postwave.session import read_table, use_utc
 
@@ -131,7 +131,10 @@ def posts_with_profiles(spark: SparkSession, root: str) -> DataFrame:
     profiles = current_author_profiles(spark, root).select(
         F.col("id").alias("author_id"), "username", "followers_count", "verified", F.lit(True).alias("_profile")
     )
-    return skew_safe_join(posts, profiles, "author_id", "left")
+    # Busy accounts are found on the raw landed rows, one partial count, without
+    # resolving current posts a second time.
+    landed = read_table(spark, root, "landed_posts").select("author_id")
+    return skew_safe_join(posts, profiles, "author_id", "left", hot=hot_keys(landed, "author_id", 0.001))
 
 
 def posts_with_author_profile(spark: SparkSession, root: str) -> DataFrame:
