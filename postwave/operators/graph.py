@@ -94,15 +94,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v
     ).select("v", F.coalesce("component", "v").alias("component"))
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300, checkpoint_every: int = 10
-) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
     """PageRank with dangling-mass redistribution, iterated to an L1 change below ``tol``.
 
     ``nodes`` has column ``node``; ``edges`` has ``src, dst, weight`` (weights
     summed per pair).  Each iteration shuffles only the contributions, and
-    reads two scalars (dangling mass, change) on the driver.  Ranks are
-    persisted between iterations and checkpointed every ``checkpoint_every``.
+    reads two scalars (dangling mass, change) on the driver.  Each iteration's
+    ranks are checkpointed: a step reads the previous ranks twice, so without
+    a cut the plan would double in size every iteration.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -117,7 +116,7 @@ def pagerank(
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ))
     base = (1.0 - damping) / n
-    for i in range(max_iter):
+    for _ in range(max_iter):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
         contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("c")
@@ -127,9 +126,8 @@ def pagerank(
             (F.lit(base + damping * dangling / n) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("_old"),
         )
-        new = _cut(new) if (i + 1) % checkpoint_every == 0 else new.persist()
+        new = _cut(new)
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
-        ranks.unpersist()
         ranks = new.drop("_old")
         if delta < tol:
             break
