@@ -197,3 +197,27 @@ def predict_in_batches(
             yield pdf.assign(**{out: labels})
 
     return df.mapInPandas(run, schema)
+
+
+def register_model(
+    spark: SparkSession,
+    name: str,
+    complete: Callable[[list[str]], list[str]],
+    max_batch: int = MAX_PROMPTS_PER_CALL,
+):
+    """Make a completion-style model callable from DataFrames and by ``name`` from SQL.
+
+    The model takes a list of prompts and returns one label per prompt; it
+    is called inside an iterator pandas UDF, loaded once per task, with at
+    most ``max_batch`` prompts per call and never with an empty list.  Null
+    prompts give null.  Returns the UDF for DataFrame use.
+    """
+
+    @F.pandas_udf(StringType())
+    def model_udf(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for prompts in batches:
+            values = [None if pd.isna(p) else p for p in prompts.tolist()]
+            yield pd.Series(call_in_batches(complete, values, max_batch), index=prompts.index, dtype=object)
+
+    spark.udf.register(name, model_udf)
+    return model_udf

@@ -79,6 +79,20 @@ def flatten_posts(raw: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     return raw.select([c.alias(n) for n, c in cols.items()] + [F.col(c) for c in extra])
 
 
+def union_topics(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack per-topic frames by column name, duplicates kept; a column one frame lacks is null."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def build_prompt(text: Column, suffix: str = " ->") -> Column:
+    """The completion prompt of a text: the text followed by the separator."""
+    return F.concat(text, F.lit(suffix))
+
+
 def filter_language(df: DataFrame, lang: str = "en") -> DataFrame:
     """Exact language match; a null language is dropped."""
     return df.where(F.col("lang") == F.lit(lang))

@@ -34,3 +34,10 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, ran
 
 def sum_or_zero(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """``n`` rows to look at: the first ``n`` under ``order_by`` (a top-k, map-side), else any ``n``."""
+    if order_by:
+        return df.orderBy(*order_by).limit(n)
+    return df.limit(n)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from postwave.functions.text import normalise, register_text_functions
 from postwave.operators.keywords import extract_keywords
 from postwave.operators.models import TermVoteModels, predict_in_batches
-from postwave.operators.posts import SILVER_COLUMNS, filter_language, tag_topics_by_folder
-from postwave.operators.summary import share_of
+from postwave.operators.posts import SILVER_COLUMNS, build_prompt, filter_language, tag_topics_by_folder
+from postwave.operators.summary import preview, share_of
 from postwave.plans.silver import current_posts, current_posts_from, tagged_landed
 from postwave.session import bounded_broadcast, read_table, use_utc
 
@@ -82,7 +82,7 @@ def classify_custom(spark: SparkSession, root: str) -> DataFrame:
     """Route label of every current post of a routed topic, any language; the prompt is ``text + ' ->'``."""
     models = load_models(spark, root)
     posts = with_routes(current_posts(spark, root), spark, root)
-    prompted = posts.withColumn("_norm", normalise(F.concat(F.col("text"), F.lit(" ->"))))
+    prompted = posts.withColumn("_norm", normalise(build_prompt(F.col("text"))))
     return prompted.select("pk_id", "topic", F.trim(models.vote_by_column("_norm", "route")).alias("class_custom"))
 
 
@@ -90,7 +90,7 @@ def batched_custom_classification(spark: SparkSession, root: str, max_batch: int
     """Route labels through a completion-style model that takes at most ``max_batch`` prompts per call."""
     models = load_models(spark, root)
     posts = with_routes(current_posts(spark, root), spark, root).select(
-        "pk_id", "topic", "route", F.concat(F.col("text"), F.lit(" ->")).alias("prompt")
+        "pk_id", "topic", "route", build_prompt(F.col("text")).alias("prompt")
     )
     completers = {r: models.completer(r) for r in models.names}
     scored = predict_in_batches(posts, completers, "prompt", "route", "class_custom", max_batch)
@@ -121,7 +121,7 @@ def preview_model_output(spark: SparkSession, root: str, n: int = 10) -> DataFra
     use_utc(spark)
     register_text_functions(spark)
     posts = filter_language(current_posts(spark, root), "en")
-    routed = with_routes(posts, spark, root).orderBy("pk_id").limit(n)
+    routed = preview(with_routes(posts, spark, root), n, [F.col("pk_id").asc()])
     scored = score(routed, load_models(spark, root))
     kws = extract_keywords(scored, keep=("pk_id",)).groupBy("pk_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "entity"))), lambda k: k.getField("entity")), ", ").alias("keywords")
