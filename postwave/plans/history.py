@@ -50,17 +50,70 @@ def time_feature_rows(versions: DataFrame) -> DataFrame:
     )
 
 
+VERSION_COLUMNS = ["pk_id", "vid", "created_ts", "stamp", "topic"]
+
+
+def _latest_table_version(spark: SparkSession, out: str) -> int | None:
+    try:
+        row = spark.read.parquet(f"{out}/_manifest").agg(F.max("version")).first()
+    except Exception:
+        return None
+    return None if row is None else row[0]
+
+
+def _publish(spark: SparkSession, out: str, version: int, versions: DataFrame, features: DataFrame) -> DataFrame:
+    """Write one immutable table version, then record it; readers follow the manifest only."""
+    versions.write.mode("overwrite").parquet(f"{out}/versions/version={version}")
+    features.write.mode("overwrite").parquet(f"{out}/features/version={version}")
+    spark.createDataFrame([(version,)], "version INT").write.mode("append").parquet(f"{out}/_manifest")
+    return read_time_feature_table(spark, out)
+
+
+def read_time_feature_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current version of a time-feature table written by this module."""
+    version = _latest_table_version(spark, out)
+    if version is None:
+        raise FileNotFoundError(f"no time-feature table under {out}")
+    return spark.read.parquet(f"{out}/features/version={version}")
+
+
 def build_time_feature_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the time feature table (primary key ``pk_id, id``, time key ``created_at``).
 
-    The intervals are recomputed over the whole version log on every build,
-    so a version that lands late splits the interval it falls in.
+    The table keeps its version log beside the features, so
+    :func:`refresh_time_feature_table` can apply later landings without
+    recomputing every chain.
     """
     use_utc(spark)
     out = out or scratch_dir(spark, "time_features")
-    rows = time_feature_rows(version_log(tagged_landed(spark, root)))
-    rows.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    versions = version_log(tagged_landed(spark, root)).select(*VERSION_COLUMNS)
+    version = (_latest_table_version(spark, out) or 0) + 1
+    return _publish(spark, out, version, versions, time_feature_rows(versions))
+
+
+def refresh_time_feature_table(spark: SparkSession, out: str, tagged: DataFrame) -> DataFrame:
+    """Apply newly landed (topic-tagged) rows to the table under ``out``.
+
+    New versions join the log (a version landed again keeps its latest
+    landing), and only the edit chains that received a version are
+    recomputed, so a late version splits the interval it falls in while
+    every other chain's rows are carried over unchanged.
+    """
+    use_utc(spark)
+    version = _latest_table_version(spark, out)
+    if version is None:
+        raise FileNotFoundError(f"no time-feature table under {out}")
+    old_versions = spark.read.parquet(f"{out}/versions/version={version}")
+    old_features = spark.read.parquet(f"{out}/features/version={version}")
+    new_versions = version_log(tagged).select(*VERSION_COLUMNS)
+    merged = apply_changes_scd1(
+        old_versions.unionByName(new_versions), ["pk_id", "vid"],
+        [F.col("stamp").desc_nulls_last(), F.col("topic").asc()],
+    )
+    touched = new_versions.select("pk_id").distinct()
+    recomputed = time_feature_rows(merged.join(touched, "pk_id", "left_semi"))
+    features = old_features.join(touched, "pk_id", "left_anti").unionByName(recomputed)
+    return _publish(spark, out, version + 1, merged, features)
 
 
 def edit_statistics(spark: SparkSession, root: str) -> DataFrame:

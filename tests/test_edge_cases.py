@@ -89,3 +89,26 @@ def test_weekday_and_weekend(spark):
     from postwave.functions.times import is_weekend
 
     assert spark.range(1).select(is_weekend(F.lit(None).cast("timestamp")).alias("w")).first().w == 0
+
+
+def test_time_feature_table_refresh_matches_full_build(spark, sf0001, tmp_path):
+    from postwave.functions.paths import stamp_text
+    from postwave.plans.history import build_time_feature_table, refresh_time_feature_table
+    from postwave.plans.silver import tagged_landed
+
+    tagged = tagged_landed(spark, sf0001)
+    stamps = sorted(r.s for r in tagged.select(stamp_text(F.col("source_file")).alias("s")).distinct().collect())
+    cut = stamps[len(stamps) // 2]
+    full = build_time_feature_table(spark, sf0001, str(tmp_path / "full"))
+    expect = sorted(map(repr, full.collect()))
+    out = str(tmp_path / "inc")
+
+    early_root = tmp_path / "early"
+    early_root.mkdir()
+    landed = spark.read.parquet(f"{sf0001}/landed_posts.parquet")
+    landed.where(stamp_text(F.col("source_file")) < cut).write.parquet(str(early_root / "landed_posts.parquet"))
+    spark.read.parquet(f"{sf0001}/search_topics.parquet").write.parquet(str(early_root / "search_topics.parquet"))
+    build_time_feature_table(spark, str(early_root), out)
+    late = tagged.where(stamp_text(F.col("source_file")) >= cut)
+    got = refresh_time_feature_table(spark, out, late)
+    assert sorted(map(repr, got.collect())) == expect
