@@ -7,6 +7,12 @@ import duckdb
 
 
 def normalise_value(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
+    if isinstance(v, dict):
+        return tuple(sorted((k, normalise_value(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(normalise_value(x) for x in v)
     if isinstance(v, float):
         return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):

@@ -22,6 +22,9 @@ CASES = [
     (silver.edit_chain_keys, "edit_chain_key"),
     (silver.quarantine_invalid_posts, "quarantine_invalid_posts"),
     (silver.current_posts_by_topic, "current_posts_by_topic"),
+    (silver.landed_without_reposts, "exclude_reposts"),
+    (silver.flatten_landed_posts, "flatten_posts"),
+    (history.build_time_feature_table, "time_feature_table"),
     (audit.landing_file_audit, "landing_file_audit"),
     (audit.topic_overlap, "topic_overlap"),
     (audit.duplicate_delivery_report, "duplicate_delivery_report"),
