@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,28 +55,34 @@ def time_feature_rows(versions: DataFrame) -> DataFrame:
 VERSION_COLUMNS = ["pk_id", "vid", "created_ts", "stamp", "topic"]
 
 
-def _latest_table_version(spark: SparkSession, out: str) -> int | None:
+def _latest_table_version(spark: SparkSession, out: str):
+    """``(version, folder)`` of the newest published version, or None."""
     try:
-        row = spark.read.parquet(f"{out}/_manifest").agg(F.max("version")).first()
+        row = spark.read.parquet(f"{out}/_manifest").orderBy(F.col("version").desc()).first()
     except Exception:
         return None
-    return None if row is None else row[0]
+    return None if row is None else (row.version, row.folder)
 
 
 def _publish(spark: SparkSession, out: str, version: int, versions: DataFrame, features: DataFrame) -> DataFrame:
-    """Write one immutable table version, then record it; readers follow the manifest only."""
-    versions.write.mode("overwrite").parquet(f"{out}/versions/version={version}")
-    features.write.mode("overwrite").parquet(f"{out}/features/version={version}")
-    spark.createDataFrame([(version,)], "version INT").write.mode("append").parquet(f"{out}/_manifest")
+    """Write one immutable table version into a new folder, then record it in the manifest.
+
+    Readers follow the manifest only, so an interrupted write is never seen,
+    and no folder is ever written twice.
+    """
+    folder = f"{out}/v{version}-{uuid.uuid4().hex[:12]}"
+    versions.write.parquet(f"{folder}/versions")
+    features.write.parquet(f"{folder}/features")
+    spark.createDataFrame([(version, folder)], "version INT, folder STRING").write.mode("append").parquet(f"{out}/_manifest")
     return read_time_feature_table(spark, out)
 
 
 def read_time_feature_table(spark: SparkSession, out: str) -> DataFrame:
     """The current version of a time-feature table written by this module."""
-    version = _latest_table_version(spark, out)
-    if version is None:
+    latest = _latest_table_version(spark, out)
+    if latest is None:
         raise FileNotFoundError(f"no time-feature table under {out}")
-    return spark.read.parquet(f"{out}/features/version={version}")
+    return spark.read.parquet(f"{latest[1]}/features")
 
 
 def build_time_feature_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -87,7 +95,8 @@ def build_time_feature_table(spark: SparkSession, root: str, out: str | None = N
     use_utc(spark)
     out = out or scratch_dir(spark, "time_features")
     versions = version_log(tagged_landed(spark, root)).select(*VERSION_COLUMNS)
-    version = (_latest_table_version(spark, out) or 0) + 1
+    latest = _latest_table_version(spark, out)
+    version = (latest[0] if latest else 0) + 1
     return _publish(spark, out, version, versions, time_feature_rows(versions))
 
 
@@ -100,11 +109,12 @@ def refresh_time_feature_table(spark: SparkSession, out: str, tagged: DataFrame)
     every other chain's rows are carried over unchanged.
     """
     use_utc(spark)
-    version = _latest_table_version(spark, out)
-    if version is None:
+    latest = _latest_table_version(spark, out)
+    if latest is None:
         raise FileNotFoundError(f"no time-feature table under {out}")
-    old_versions = spark.read.parquet(f"{out}/versions/version={version}")
-    old_features = spark.read.parquet(f"{out}/features/version={version}")
+    version, folder = latest
+    old_versions = spark.read.parquet(f"{folder}/versions")
+    old_features = spark.read.parquet(f"{folder}/features")
     new_versions = version_log(tagged).select(*VERSION_COLUMNS)
     merged = apply_changes_scd1(
         old_versions.unionByName(new_versions), ["pk_id", "vid"],

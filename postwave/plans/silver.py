@@ -108,9 +108,9 @@ def quarantine(landed: DataFrame) -> DataFrame:
 
 
 def quarantine_invalid_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the quarantined rows to their own table and read it back."""
+    """Write the quarantined rows to their own table (a new folder) and read it back."""
     use_utc(spark)
-    out = out or scratch_dir(spark, "quarantine")
-    quarantine(read_table(spark, root, "landed_posts")).write.mode("overwrite").parquet(out)
+    out = out or f"{scratch_dir(spark, 'quarantine')}/table"
+    quarantine(read_table(spark, root, "landed_posts")).write.parquet(out)
     return spark.read.parquet(out)
 

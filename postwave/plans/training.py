@@ -32,14 +32,14 @@ def _route_names(df: DataFrame) -> list[str]:
 
 
 def train_routes(spark: SparkSession, root: str, out: str) -> tuple[dict[str, str], DataFrame]:
-    """Fit and save one model per route under ``out/<route>``; returns paths and the examples."""
+    """Fit and save one model per route under ``out/<route>`` (new folders); returns paths and the examples."""
     ex = examples(spark, root).persist()
     paths = {}
     for route in _route_names(ex):
         train = ex.where((F.col("route") == route) & ~F.col("held_out"))
         model = fit_classifier(train)
         path = f"{out}/{route}"
-        model.write().overwrite().save(path)
+        model.write().save(path)
         paths[route] = path
     return paths, ex
 

@@ -2,7 +2,9 @@
 
 Every micro-batch is reduced to its winner per edit chain, and written as
 three folders named by the batch id: predictions, keywords, then silver.
-Overwriting a batch's own folders makes a replayed batch harmless, and
+A replayed batch rewrites exactly the folders of that batch id (the
+pipeline's own output, from the same input files), which makes a replay
+harmless, and
 because silver is written last, a stop between writes leaves the batch's
 gold rows unreferenced until the batch is replayed.
 
@@ -18,6 +20,8 @@ Current tables are resolved on read:
 
 from __future__ import annotations
 
+import uuid
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,12 +143,12 @@ def run_pipeline(
 
 # ---- readers -------------------------------------------------------------------------
 
-def _latest_snapshot(spark: SparkSession, tables: PipelineTables) -> tuple[int, int] | None:
+def _latest_snapshot(spark: SparkSession, tables: PipelineTables) -> tuple[int, int, str] | None:
     try:
         row = spark.read.parquet(tables.manifest).orderBy(F.col("version").desc()).first()
     except Exception:
         return None
-    return None if row is None else (row.version, row.max_batch_id)
+    return None if row is None else (row.version, row.max_batch_id, row.folder)
 
 
 def silver_log(spark: SparkSession, tables: PipelineTables) -> DataFrame:
@@ -153,8 +157,8 @@ def silver_log(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     snap = _latest_snapshot(spark, tables)
     if snap is None:
         return log
-    version, max_batch = snap
-    base = spark.read.parquet(f"{tables.snapshots}/version={version}")
+    _, max_batch, folder = snap
+    base = spark.read.parquet(folder)
     return base.unionByName(log.where(F.col("batch_id") > max_batch))
 
 
@@ -196,8 +200,10 @@ def compact_silver(spark: SparkSession, tables: PipelineTables) -> int:
     if max_batch is None:
         return version - 1
     current = apply_changes_scd1(silver_log(spark, tables).where(F.col("batch_id") <= max_batch), ["pk_id"], log_order())
-    current.write.mode("overwrite").parquet(f"{tables.snapshots}/version={version}")
-    spark.createDataFrame([(version, int(max_batch))], "version INT, max_batch_id BIGINT").write.mode("append").parquet(
-        tables.manifest
-    )
+    # Each compaction writes a new folder; only the manifest row makes it visible.
+    folder = f"{tables.snapshots}/v{version}-{uuid.uuid4().hex[:12]}"
+    current.write.parquet(folder)
+    spark.createDataFrame([(version, int(max_batch), folder)], "version INT, max_batch_id BIGINT, folder STRING").write.mode(
+        "append"
+    ).parquet(tables.manifest)
     return version
