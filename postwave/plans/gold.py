@@ -183,3 +183,21 @@ def refresh_single_topic(spark: SparkSession, root: str, topic: str = "quarkdb",
     )
     posts = current_posts_from(tag_topics_by_folder(landed, topics))
     return score(filter_language(posts, "en"), load_models(spark, root), custom_model=custom_model)
+
+
+def label_drift_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mix of general and custom labels per topic, to see how the classifiers' output drifts.
+
+    Weeks start on Monday (UTC).  ``share`` is the label's posts over the
+    topic's prediction rows that week, for each label kind separately.
+    """
+    pred = refresh_prediction_table(spark, root).where(F.col("created_at").isNotNull())
+    kinds = pred.select(
+        "topic", F.date_trunc("week", "created_at").cast("date").alias("week"),
+        F.explode(F.array(
+            F.struct(F.lit("general").alias("label_kind"), F.col("class_general_label").alias("label")),
+            F.struct(F.lit("custom").alias("label_kind"), F.col("class_custom").alias("label")),
+        )).alias("k"),
+    ).select("topic", "week", "k.label_kind", "k.label")
+    agg = kinds.groupBy("topic", "week", "label_kind", "label").agg(F.count(F.lit(1)).alias("posts"))
+    return share_of(agg, "posts", ["topic", "week", "label_kind"])

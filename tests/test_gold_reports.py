@@ -98,3 +98,18 @@ def test_scoring_with_trained_models(spark, sf001, tmp_path):
     assert {r.class_custom for r in got.where(F.col("class_custom").isNotNull()).collect()} <= labels
     again = training.score_with_trained_classifier(spark, sf001, out)
     assert sorted(map(repr, again.collect())) == sorted(map(repr, got.collect()))
+
+
+def test_label_drift_by_week(spark, sf001):
+    import datetime
+
+    rows = [r for r in _pred(spark, sf001) if r["created_at"] is not None]
+    cnt, tot = {}, {}
+    for r in rows:
+        d = r["created_at"].date()
+        week = d - datetime.timedelta(days=d.weekday())
+        for kind, label in (("general", r["class_general_label"]), ("custom", r["class_custom"])):
+            cnt[(r["topic"], week, kind, label)] = cnt.get((r["topic"], week, kind, label), 0) + 1
+            tot[(r["topic"], week, kind)] = tot.get((r["topic"], week, kind), 0) + 1
+    got = {(r.topic, r.week, r.label_kind, r.label): (r.posts, r.share) for r in gold.label_drift_by_week(spark, sf001).collect()}
+    assert got == {k: (n, n / tot[k[:3]]) for k, n in cnt.items()}
