@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from postwave.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
 
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
@@ -25,20 +23,28 @@ def follow_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent")
     ``nodes`` has one row per node with its parent (null for none; parents
     must be nodes).  Returns ``node, root, hops``.  Each round squares the
     jump length, so chains of length L take about log2(L) rounds; rows that
-    already point at a root leave the active set.
+    already point at a root leave the active set.  Links that form a cycle
+    have no root and raise ``ValueError``: after enough rounds to cross every
+    active node, whoever is still active goes round in circles.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     state = nodes.select(
         F.col(node).alias("node"),
         F.coalesce(F.col(parent), F.col(node)).alias("anc"),
-        F.when(F.col(parent).isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("hops"),
+        F.when(F.col(parent).isNotNull(), F.lit(1).cast("long")).otherwise(F.lit(0).cast("long")).alias("hops"),
     )
     roots = state.where(F.col("hops") == 0).select(F.col("node").alias("anc"), F.lit(True).alias("at_root"))
     state = _cut(state.join(roots, "anc", "left").withColumn("at_root", F.coalesce("at_root", F.lit(False))))
-    for _ in range(MAX_ROUNDS):
+    jump, longest = 1, None
+    while True:
         active = state.where(~F.col("at_root"))
-        if active.limit(1).count() == 0:
+        left = active.count()
+        if left == 0:
             break
+        longest = left + 1 if longest is None else longest
+        if jump > longest:
+            raise ValueError(f"{left} nodes have no root: their parent links form a cycle")
+        jump *= 2
         done = state.where(F.col("at_root"))
         step = state.select(
             F.col("node").alias("anc"), F.col("anc").alias("next_anc"),
@@ -49,49 +55,49 @@ def follow_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent")
             F.col("next_root").alias("at_root"),
         )
         state = _cut(done.unionByName(moved))
-    return state.select("node", F.col("anc").alias("root"), "hops")
+    return state.select("node", F.col("anc").alias("root"), F.col("hops").cast("int").alias("hops"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str = "src", dst: str = "dst") -> DataFrame:
-    """Smallest vertex id of each vertex's connected component (undirected).
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, component`` for every node with an edge; a component is named by its smallest node.
 
     Alternates the large-star and small-star operations of Kiveris et al.
     (2014) until the edge set stops changing; at that point every edge joins
-    a vertex to its component's minimum.  Every step is a partial ``min``
-    aggregation and an equi-join, so a hub vertex is never gathered into one
-    task.  Returns ``v, component``.
+    a node to its component's minimum.  Each round is a partial ``min`` and an
+    equi-join with one row per key on one side, which adaptive execution
+    splits where a hub has very many neighbours.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
+    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("w")).where(F.col("u") != F.col("w"))
-    e = _cut(e.select(F.least("u", "w").alias("u"), F.greatest("u", "w").alias("w")).distinct())
-
-    def both_ways(x: DataFrame) -> DataFrame:
-        return x.unionByName(x.select(F.col("w").alias("u"), F.col("u").alias("w")))
+    e = _cut(e.select(F.greatest("u", "w").alias("u"), F.least("u", "w").alias("w")).distinct())
 
     def large_star(x: DataFrame) -> DataFrame:
-        nb = both_ways(x)
+        nb = x.unionByName(x.select(F.col("w").alias("u"), F.col("u").alias("w")))
         m = nb.groupBy("u").agg(F.least(F.min("w"), F.col("u")).alias("m"))
         return nb.join(m, "u").where(F.col("w") > F.col("u")).select(F.col("w").alias("u"), F.col("m").alias("w")).distinct()
 
     def small_star(x: DataFrame) -> DataFrame:
-        nb = both_ways(x).where(F.col("w") < F.col("u"))
-        m = nb.groupBy("u").agg(F.min("w").alias("m"))
-        linked = nb.join(m, "u").select(F.col("w").alias("u"), F.col("m").alias("w"))
-        own = m.select(F.col("u"), F.col("m").alias("w"))
-        out = linked.unionByName(own).where(F.col("u") != F.col("w"))
-        return out.select(F.greatest("u", "w").alias("u"), F.least("u", "w").alias("w")).distinct()
-
-    for _ in range(MAX_ROUNDS):
-        nxt = _cut(small_star(_cut(large_star(e))))
-        if nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0:
-            e = nxt
-            break
-        e = nxt
-    # Star form: (u, w) with w the component minimum and u > w.
-    label = e.groupBy("u").agg(F.min("w").alias("component"))
-    return vertices.select(F.col(vertex).alias("v")).distinct().join(
-        label.withColumnRenamed("u", "v"), "v", "left"
-    ).select("v", F.coalesce("component", "v").alias("component"))
+        # Every edge already runs from the larger node to the smaller one.
+        m = x.groupBy("u").agg(F.min("w").alias("m"))
+        linked = x.join(m, "u").select(F.col("w").alias("u"), F.col("m").alias("w")).where(F.col("u") != F.col("w"))
+        return linked.unionByName(m.select("u", F.col("m").alias("w"))).distinct()
+
+    def mark(x: DataFrame) -> tuple:
+        return tuple(x.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "w"))).first())
+
+    before, now = None, mark(e)
+    while now != before:
+        e = _cut(small_star(_cut(large_star(e))))
+        before, now = now, mark(e)
+    return e.select(F.col("u").alias("node"), F.col("w").alias("component")).unionByName(
+        e.select(F.col("w").alias("node"), F.col("w").alias("component")).distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v", src: str = "src", dst: str = "dst") -> DataFrame:
+    """``v, component`` for all vertices; one without edges is its own component."""
+    label = component_labels(edges, src, dst).withColumnRenamed("node", "v")
+    return vertices.select(F.col(vertex).alias("v")).distinct().join(label, "v", "left").select(
+        "v", F.coalesce("component", "v").alias("component"))
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
@@ -130,5 +136,5 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0] or 0.0
         ranks = new.drop("_old")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta:.3g} after {max_iter} iterations")
