@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwave.llm import personal_data, quality_rules
+from postwave.llm import language_id, personal_data, quality_rules, similar_texts
 from postwave.session import read_table
 
 
@@ -27,3 +27,21 @@ def personal_data_digest(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *[of(k) for k in personal_data.KINDS], F.sha2(personal_data.span_text(fixed), 256).alias("base_sha256"),
         personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def _learnable(docs: DataFrame) -> DataFrame:
+    """Labelled documents outside the held-out quarter."""
+    return docs.where("lang is not null and crc32(cast(cast(doc_id as string) as binary)) % 4 <> 2")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned without the held-out quarter."""
+    docs = read_table(spark, root, "documents")
+    found = language_id.identify(docs, language_id.train(_learnable(docs)))
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    return found.select("doc_id", held.alias("held_out"), "lang_pred", "score", F.round("bits", 4).alias("bits_per_letter"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by four-word shingles at 85 percent similarity."""
+    return similar_texts.similar_groups(read_table(spark, root, "documents"), words=4, percent=85)
