@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwave.llm import language_id, personal_data, quality_rules, similar_texts
+from postwave.llm import decontamination, language_id, main_text, mixing, personal_data, quality_rules, sharding, similar_texts
 from postwave.session import read_table
 
 
@@ -16,6 +16,12 @@ def text_quality(spark: SparkSession, root: str) -> DataFrame:
                          "base_failed", "kept", "failed_rules")
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    pages = main_text.extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def personal_data_digest(spark: SparkSession, root: str) -> DataFrame:
     """Counts and offsets of the personal data in every document."""
     found = personal_data.find_personal_data(read_table(spark, root, "documents"))
@@ -45,3 +51,33 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by four-word shingles at 85 percent similarity."""
     return similar_texts.similar_groups(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def leaked_test_items(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a test item, with the item and the overlap."""
+    items = decontamination.Decontamination(read_table(spark, root, "benchmark"))
+    return items.matches(read_table(spark, root, "documents"))
+
+
+# Shares of all tokens: mostly sound prose, some poor and very little abusive text.
+DOMAIN_WEIGHTS = {"sound": 0.93, "poor": 0.06, "toxic": 0.01}
+
+
+def domain_mixture(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> tuple[mixing.Mixture, DataFrame]:
+    """Fit a mixture whose domains follow the quality and toxicity labels."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "sound").when(F.col("quality") == 0, "poor")
+    classifier = mixing.learn_domains(docs, labels.withColumn("domain", domain))
+    return mixing.fit_mixture(docs, classifier, {d: DOMAIN_WEIGHTS[d] for d in classifier.domains})
+
+
+def document_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often each document is used for the domains to get their target shares."""
+    return domain_mixture(spark, read_table(spark, root, "documents"), read_table(spark, root, "labels"))[1]
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Eight shards of near equal size, with the place of each document in its shard."""
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", sharding.text_size(F.col("text")).alias("size"), F.coalesce(F.crc32(F.encode("text", "UTF-8")), F.lit(0)).alias("text_crc32"), "text")
+    placed = sharding.with_slots(sharding.shard_of_texts(docs, 8).drop("text"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -203,19 +203,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return inside.select("node", "root").unionByName(across.mapInArrow(_join_blocks(percent, keys), out).select("node", "root"))
 
 
-def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``.
+def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
+    """One row per document: ``id, text_hash, n, component`` and the group's smallest id, ``first_id``.
 
-    A document's set holds its distinct ``words``-word shingles, or all words
-    as one when it has fewer.  Two documents link when their sets have a
-    Jaccard similarity of ``percent`` percent or more; ``component_id`` is the
-    smallest id reachable by links.  Null texts and texts without words have
-    an empty set, link with nothing and keep their own id.  Repeated rows and
-    ids each keep a row; equal texts always share a component.  Shingles are
-    compared by 64-bit hashes.
+    ``component`` is null for texts without words.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     shared = texts.select("text").mapInArrow(_count_shared(words), "shingle long, n long")
     top = shared.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(RANKED_LAST)
@@ -239,7 +232,39 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = component_labels(links.where("node <> root").distinct(), "node", "root")
     named = groups.join(nodes.select("node", "first_id"), "node")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    by_node = nodes.select("node", "first_id").join(named.select("node", "component").join(smallest, "component").select("node", "group_id"), "node", "left")
-    by_node = by_node.select("node", F.coalesce("group_id", "first_id").alias("component_id"))
-    return found.select("id", "n", "node").join(by_node, "node", "left").select(
-        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    linked = named.select("node", "component").join(smallest, "component")
+    by_node = nodes.select("node", "first_id").join(linked, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.coalesce("group_id", "first_id").alias("first_id"))
+    return found.select("id", "text_hash", "n", "node").join(by_node, "node", "left").select(
+        "id", "text_hash", "n", "component", F.coalesce("first_id", "id").alias("first_id"))
+
+
+def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: its id, ``n_shingles`` and ``component_id``.
+
+    A document's set holds its distinct ``words``-word shingles, or all words
+    as one when it has fewer.  Two documents link when their sets have a
+    Jaccard similarity of ``percent`` percent or more; ``component_id`` is the
+    smallest id reachable by links.  Null texts and texts without words have
+    an empty set, link with nothing and keep their own id.  Repeated rows and
+    ids each keep a row; equal texts always share a component.  Shingles are
+    compared by 64-bit hashes.
+    """
+    return _grouped(docs, doc_id, text, words, percent).select(
+        F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.col("first_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of :func:`similar_groups`, the one with the smallest id, with all its columns.
+
+    Documents without words all stay.  Of rows that repeat the kept id and
+    text, one stays.
+    """
+    groups = _grouped(docs, doc_id, text, words, percent).where("component is not null")
+    # The smallest id, and for repeated ids the text with the smallest hash.
+    chosen = groups.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("_one")).select(
+        F.col("_one.id").alias("_id"), F.col("_one.text_hash").alias("_hash"))
+    wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    rows = docs.withColumn("_text_hash", F.xxhash64(text))
+    kept = rows.where(~wordless).join(chosen, rows[doc_id].eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
+    return kept.dropDuplicates([doc_id, "_text_hash"]).unionByName(rows.where(wordless)).select(*docs.columns)
