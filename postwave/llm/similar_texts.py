@@ -9,6 +9,9 @@ join partitions by pivots in two levels.
    linked text can lack only a bounded number of them, so a window of that many
    further regions also gets the text; every link has both ends in one region.
    The order puts shingles that many texts share last, which keeps regions small.
+   Each text also has a histogram of its shingles' hashes.  Two histograms differ
+   by no more than their sets do, so most pairs that share a passage but little
+   else part here, and what is left of a region falls into smaller ones.
 2. Regions that share texts are joined in one task as long as they are small.
    There, pivots are texts: a text is compared only where the distances to the
    pivots differ by no more than the threshold, and not within a group that
@@ -37,6 +40,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # So many of the most shared shingles are ranked last; any number gives the same links.
 RANKED_LAST = 200_000
+# Texts of one first region whose histograms are compared; a larger region stays whole for the second level.
+REGION_TEXTS = 4_000
 # Shingles that one task compares at once; larger regions are cut into blocks.
 BLOCK_SHINGLES = 1_500_000
 
@@ -55,7 +60,7 @@ def _count_shared(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _regions(n: int, percent: int, last: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text: the size and digest of its shingle set, and its window of pivots."""
+    """Per text: the size, digest and histogram of its shingle set, and its window of pivots."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -73,6 +78,7 @@ def _regions(n: int, percent: int, last: np.ndarray) -> Callable[[Iterator[pa.Re
                 again = np.ones(len(part), bool)
                 again[first] = False
                 window[again] = 0
+                all_found, all_rows = found, rows
                 if len(found):
                     place = np.minimum(np.searchsorted(last, found), max(0, len(last) - 1))
                     shared = last[place] == found if len(last) else np.zeros(len(found), bool)
@@ -81,10 +87,16 @@ def _regions(n: int, percent: int, last: np.ndarray) -> Callable[[Iterator[pa.Re
                     found, rows = found[order], rows[order]
                     chosen = np.arange(len(found)) - (end - size)[rows] < window[rows]
                     found = found[chosen]
+                # One bin for each eight shingles or fewer, as a power of two.
+                bins = np.maximum(32, 1 << np.ceil(np.log2(np.maximum(1, size / 8))).astype(np.int64))
+                base = np.cumsum(bins) - bins
+                place = base[all_rows] + (mix(all_found) & (bins[all_rows] - 1).astype(np.uint64)).astype(np.int64)
+                counts = np.minimum(255, np.bincount(place, minlength=int(bins.sum()))).astype(np.uint8)
+                histogram = [counts[b : b + k].tobytes() if w else None for b, k, w in zip(base, bins, window, strict=True)]
                 pivots = pa.ListArray.from_arrays(np.append(0, np.cumsum(window)).astype(np.int32), pa.array(found.view(np.int64)))
                 yield pa.record_batch({
                     "id": part.column("id"), "text_hash": part.column("text_hash"), "n": size, "node": pa.array(node.view(np.int64), mask=size == 0),
-                    "pivots": pivots})
+                    "histogram": pa.array(histogram, pa.binary()), "pivots": pivots})
     return run
 
 
@@ -163,6 +175,61 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
+def near_histograms(histograms: list[bytes], size: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of indexes that connect all sets whose histograms allow a link."""
+    bins = np.array([len(h) for h in histograms])
+    pairs = []
+    for width in np.unique(bins):
+        # Linked sets differ in size by less than half, so their widths by one step at most.
+        at = np.flatnonzero((bins == width) | (bins == 2 * width))
+        if len(at) < 2:
+            continue
+        rows = np.stack([np.frombuffer(histograms[i], np.uint8).astype(np.int32).reshape(-1, width).sum(axis=0) for i in at])
+        group = np.arange(len(at))
+        for i in range(len(at) - 1):
+            others = np.flatnonzero(group != group[i])
+            both = size[at[others]] + size[at[i]]
+            apart = np.abs(rows[others] - rows[i]).sum(axis=1)
+            near = others[(100 + percent) * apart <= (100 - percent) * both]
+            if len(near):
+                pairs.extend((int(at[i]), int(at[j])) for j in near)
+                group[np.isin(group, group[near])] = group[i]
+    return pairs
+
+
+def _near(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Connect the texts of each region whose histograms allow a link."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left, right = [], []
+        for rows in _groups(batches, ["pivot"]):
+            node, first = np.unique(rows["node"].to_numpy(), return_index=True)
+            held = rows["histogram"].to_pylist()
+            for i, j in near_histograms([held[k] for k in first], rows["n"].to_numpy()[first], percent):
+                left.append(node[i])
+                right.append(node[j])
+            if len(left) > 10_000:
+                yield pa.record_batch({"node": np.array(left), "low": np.array(right)})
+                left, right = [], []
+        yield pa.record_batch({"node": np.array(left, np.int64), "low": np.array(right, np.int64)})
+    return run
+
+
+def _near_texts(found: DataFrame, percent: int) -> DataFrame:
+    """Edges ``node, low`` that connect at least all linked texts."""
+    entries = found.select("node", F.explode("pivots").alias("pivot"))
+    held = entries.groupBy("pivot").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count("node").alias("texts"),
+        F.sum(F.hash("node").cast("long")).alias("a"), F.sum(F.hash("node", F.lit(1)).cast("long")).alias("b")).where("low < high")
+    # Regions with the same texts are needed once.
+    regions = held.groupBy("low", "high", "texts", "a", "b").agg(F.min("pivot").alias("pivot")).select("pivot", "low", "texts")
+    members = entries.join(regions, "pivot").checkpoint()
+    whole = members.where(F.col("texts") > REGION_TEXTS).where("node <> low").select("node", "low")
+    histograms = found.where("histogram is not null").select("node", "n", "histogram").dropDuplicates(["node"])
+    small = members.where(F.col("texts") <= REGION_TEXTS).select("pivot", "node").join(histograms, "node")
+    near = small.repartition("pivot").sortWithinPartitions("pivot").mapInArrow(_near(percent), "node long, low long")
+    return whole.unionByName(near).distinct()
+
+
 def _join_blocks(percent: int, keys: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Link the texts of each block; ``rest`` marks those not joined to the region's pivot."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,11 +281,9 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
     top = shared.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(RANKED_LAST)
     last = np.sort(top.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
-    schema = f"id {dict(texts.dtypes)['id']}, text_hash long, n long, node long, pivots array<long>"
+    schema = f"id {dict(texts.dtypes)['id']}, text_hash long, n long, node long, histogram binary, pivots array<long>"
     found = texts.mapInArrow(_regions(words, percent, last), schema).checkpoint()
-    entries = found.select("node", F.explode("pivots").alias("pivot"))
-    held = entries.groupBy("pivot").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    near = component_labels(entries.join(held.select("pivot", "low"), "pivot").where("node <> low").select("node", "low").distinct(), "node", "low")
+    near = component_labels(_near_texts(found, percent), "node", "low")
 
     nodes = found.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id"), F.min("text_hash").alias("text_hash"), F.max("n").alias("n"))
     members = near.join(nodes, "node").checkpoint()
