@@ -28,7 +28,7 @@ PATTERNS = {
 }
 # A word with at least six letters and digits, one of them a digit.
 IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9][A-Za-z0-9-]{4,}+(?<=[A-Za-z0-9])"
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?"
 
 
 def _digits(value: Column) -> Column:
