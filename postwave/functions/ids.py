@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A well-formed id is 1 to 19 ASCII digits that also fits in a signed bigint.
-ID_PATTERN = r"^[0-9]{1,19}$"
+ID_PATTERN = r"^[0-9]{1,19}\z"
 
 
 def parse_id(c: Column) -> Column:

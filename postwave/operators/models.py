@@ -179,9 +179,12 @@ def predict_in_batches(
     model_col: str,
     out: str,
     max_batch: int = MAX_PROMPTS_PER_CALL,
+    default: Callable[[list[str]], list[str]] | None = None,
 ) -> DataFrame:
     """Score ``prompt`` with the completer named in ``model_col``, at most ``max_batch`` prompts per call.
 
+    Names without a completer go to ``default``; without one they are an error.
+
     Runs as ``mapInPandas``: each Arrow batch is split by model, and each
     model's prompts go out in chunks.  No group of rows is ever gathered
     into one task, so a hot route costs no more than a cold one.
@@ -193,7 +196,7 @@ def predict_in_batches(
             labels = pd.Series([None] * len(pdf), index=pdf.index, dtype=object)
             for model, part in pdf.groupby(model_col, sort=False, dropna=True):
                 prompts = [None if pd.isna(p) else p for p in part[prompt].tolist()]
-                labels.loc[part.index] = call_in_batches(completers[model], prompts, max_batch)
+                labels.loc[part.index] = call_in_batches(completers.get(model) or default or completers[model], prompts, max_batch)
             yield pdf.assign(**{out: labels})
 
     return df.mapInPandas(run, schema)

@@ -93,7 +93,7 @@ def batched_custom_classification(spark: SparkSession, root: str, max_batch: int
         "pk_id", "topic", "route", build_prompt(F.col("text")).alias("prompt")
     )
     completers = {r: models.completer(r) for r in models.names}
-    scored = predict_in_batches(posts, completers, "prompt", "route", "class_custom", max_batch)
+    scored = predict_in_batches(posts, completers, "prompt", "route", "class_custom", max_batch, default=models.completer(""))
     return scored.select("pk_id", "topic", "class_custom")
 
 

@@ -11,7 +11,7 @@ from postwave.functions.times import day_of_week, is_weekend, parse_iso
 from postwave.operators.changes import apply_changes_scd1, apply_changes_scd2
 from postwave.operators.sessions import sessionize
 from postwave.plans.silver import current_posts, keyed_versions, tagged_landed
-from postwave.session import scratch_dir, use_utc
+from postwave.session import read_existing, scratch_dir, use_utc
 
 
 def version_log(tagged: DataFrame) -> DataFrame:
@@ -57,10 +57,8 @@ VERSION_COLUMNS = ["pk_id", "vid", "created_ts", "stamp", "topic"]
 
 def _latest_table_version(spark: SparkSession, out: str):
     """``(version, folder)`` of the newest published version, or None."""
-    try:
-        row = spark.read.parquet(f"{out}/_manifest").orderBy(F.col("version").desc()).first()
-    except Exception:
-        return None
+    manifest = read_existing(spark.read.parquet, f"{out}/_manifest")
+    row = None if manifest is None else manifest.orderBy(F.col("version").desc()).first()
     return None if row is None else (row.version, row.folder)
 
 

@@ -10,7 +10,7 @@ from postwave.operators.posts import filter_language
 from postwave.operators.training import completion_label, fit_classifier, predict, prompt_text
 from postwave.plans.gold import with_routes
 from postwave.plans.silver import current_posts
-from postwave.session import CONFIG_ROW_LIMIT, read_table, scratch_dir, use_utc
+from postwave.session import read_table, scratch_dir, use_utc
 
 HOLD_OUT_EVERY = 5
 
@@ -27,7 +27,7 @@ def examples(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _route_names(df: DataFrame) -> list[str]:
-    rows = df.select("route").distinct().limit(CONFIG_ROW_LIMIT + 1).collect()
+    rows = df.select("route").distinct().collect()
     return sorted(r.route for r in rows if r.route is not None)
 
 

@@ -35,7 +35,8 @@ def hourly_distinct_counts(stream: DataFrame, lateness: str = "96 hours") -> Dat
             F.struct(F.lit("posts").alias("kind"), F.col("pk_id").alias("key")),
         )).alias("e"),
     ).select("topic", "hour", "e.kind", "e.key")
-    distinct = events.withWatermark("hour", lateness).dropDuplicates(["topic", "hour", "kind", "key"])
+    # A row's hour can start up to an hour before the row's own time.
+    distinct = events.withWatermark("hour", f"{lateness} 1 hour").dropDuplicates(["topic", "hour", "kind", "key"])
     return distinct.groupBy("topic", "hour", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -14,7 +14,7 @@ and each file is read exactly once per checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,6 +54,11 @@ def tune_file_listing(spark: SparkSession) -> None:
         spark.conf.set(LISTING_PARALLELISM, str(max(8, 2 * spark.sparkContext.defaultParallelism)))
 
 
+def _percent_decode(path: Column) -> Column:
+    """Decode percent escapes only; a plus sign in a path is no space."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def read_landing_stream(
     spark: SparkSession,
     root: str,
@@ -72,8 +77,8 @@ def read_landing_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.json(f"{root}/data")
     # File paths arrive URL-encoded; partition folders are escaped once more by the writer.
-    path = F.url_decode(F.col("_metadata.file_path"))
-    path = F.when(path.contains("/folder="), F.url_decode(path)).otherwise(path)
+    path = _percent_decode(F.col("_metadata.file_path"))
+    path = F.when(path.contains("/folder="), _percent_decode(path)).otherwise(path)
     located = raw.select(
         "*",
         F.regexp_extract(path, PATH_PATTERN, 1).alias("folder"),

@@ -35,7 +35,7 @@ from postwave.operators.posts import SILVER_COLUMNS, filter_language
 from postwave.plans.gold import score
 from postwave.plans.keyphrases import keyword_table
 from postwave.plans.silver import current_order, keyed_versions, to_silver
-from postwave.session import bounded_broadcast
+from postwave.session import bounded_broadcast, read_existing
 from postwave.streaming.landing import read_landing_stream
 
 def log_order():
@@ -144,10 +144,8 @@ def run_pipeline(
 # ---- readers -------------------------------------------------------------------------
 
 def _latest_snapshot(spark: SparkSession, tables: PipelineTables) -> tuple[int, int, str] | None:
-    try:
-        row = spark.read.parquet(tables.manifest).orderBy(F.col("version").desc()).first()
-    except Exception:
-        return None
+    manifest = read_existing(spark.read.parquet, tables.manifest)
+    row = None if manifest is None else manifest.orderBy(F.col("version").desc()).first()
     return None if row is None else (row.version, row.max_batch_id, row.folder)
 
 
