@@ -86,7 +86,8 @@ def shard_of_texts(docs: DataFrame, shards: int, text: str = "text") -> DataFram
     keyed = docs.drop("shard").withColumns({"_hash": F.xxhash64(raw), "_crc": F.crc32(F.encode(raw, "UTF-8")), "_size": text_size(raw)})
     groups = keyed.groupBy(*KEY).agg(F.sum("_size").alias("_bytes"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = groups.repartition(tasks, *KEY)
+    # Dealt by one column, as the same keys again would leave the groups where Spark may have merged them into one task.
+    spread = groups.repartition(tasks, "_hash")
     schema = "_hash long, _crc long, _size long, _bytes long, _part int"
     placed = spread.mapInArrow(_place_groups(shards), schema).withColumn("_task", F.spark_partition_id()).checkpoint()
     sums = placed.groupBy("_task", "_part").agg(F.sum("_bytes").alias("n")).collect()
