@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postwave.operators.joins import HOT_ROWS, skew_safe_join
 from postwave.session import ensure_checkpoint_dir
 
 
@@ -17,7 +18,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def follow_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent") -> DataFrame:
+def follow_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent", hot_rows: int = HOT_ROWS) -> DataFrame:
     """Follow ``parent`` links to the top-most ancestor of every node, by pointer doubling.
 
     ``nodes`` has one row per node with its parent (null for none; parents
@@ -25,7 +26,8 @@ def follow_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent")
     jump length, so chains of length L take about log2(L) rounds; rows that
     already point at a root leave the active set.  Links that form a cycle
     have no root and raise ``ValueError``: after enough rounds to cross every
-    active node, whoever is still active goes round in circles.
+    active node, whoever is still active goes round in circles.  An ancestor
+    that more than ``hot_rows`` nodes point at is joined by broadcast.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     state = nodes.select(
@@ -34,7 +36,8 @@ def follow_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent")
         F.when(F.col(parent).isNotNull(), F.lit(1).cast("long")).otherwise(F.lit(0).cast("long")).alias("hops"),
     )
     roots = state.where(F.col("hops") == 0).select(F.col("node").alias("anc"), F.lit(True).alias("at_root"))
-    state = _cut(state.join(roots, "anc", "left").withColumn("at_root", F.coalesce("at_root", F.lit(False))))
+    state = _cut(state)
+    state = _cut(skew_safe_join(state, roots, "anc", hot_rows=hot_rows).withColumn("at_root", F.coalesce("at_root", F.lit(False))))
     jump, longest = 1, None
     while True:
         active = state.where(~F.col("at_root"))
@@ -50,7 +53,7 @@ def follow_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent")
             F.col("node").alias("anc"), F.col("anc").alias("next_anc"),
             F.col("hops").alias("next_hops"), F.col("at_root").alias("next_root"),
         )
-        moved = active.join(step, "anc", "inner").select(
+        moved = skew_safe_join(active, step, "anc", "inner", rows=left, hot_rows=hot_rows).select(
             "node", F.col("next_anc").alias("anc"), (F.col("hops") + F.col("next_hops")).alias("hops"),
             F.col("next_root").alias("at_root"),
         )
@@ -58,14 +61,14 @@ def follow_to_root(nodes: DataFrame, node: str = "node", parent: str = "parent")
     return state.select("node", F.col("anc").alias("root"), F.col("hops").cast("int").alias("hops"))
 
 
-def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst", hot_rows: int = HOT_ROWS) -> DataFrame:
     """``node, component`` for every node with an edge; a component is named by its smallest node.
 
     Alternates the large-star and small-star operations of Kiveris et al.
     (2014) until the edge set stops changing; at that point every edge joins
-    a node to its component's minimum.  Each round is a partial ``min`` and an
-    equi-join with one row per key on one side, which adaptive execution
-    splits where a hub has very many neighbours.
+    a node to its component's minimum.  Each round is a partial ``min`` and a
+    join with one row per node, where the few hubs with more than ``hot_rows``
+    neighbours are broadcast.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("w")).where(F.col("u") != F.col("w"))
@@ -74,12 +77,13 @@ def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> Da
     def large_star(x: DataFrame) -> DataFrame:
         nb = x.unionByName(x.select(F.col("w").alias("u"), F.col("u").alias("w")))
         m = nb.groupBy("u").agg(F.least(F.min("w"), F.col("u")).alias("m"))
-        return nb.join(m, "u").where(F.col("w") > F.col("u")).select(F.col("w").alias("u"), F.col("m").alias("w")).distinct()
+        linked = skew_safe_join(nb, m, "u", "inner", rows=2 * now[0], hot_rows=hot_rows)
+        return linked.where(F.col("w") > F.col("u")).select(F.col("w").alias("u"), F.col("m").alias("w")).distinct()
 
     def small_star(x: DataFrame) -> DataFrame:
         # Every edge already runs from the larger node to the smaller one.
         m = x.groupBy("u").agg(F.min("w").alias("m"))
-        linked = x.join(m, "u").select(F.col("w").alias("u"), F.col("m").alias("w")).where(F.col("u") != F.col("w"))
+        linked = skew_safe_join(x, m, "u", "inner", rows=2 * now[0], hot_rows=hot_rows).select(F.col("w").alias("u"), F.col("m").alias("w")).where(F.col("u") != F.col("w"))
         return linked.unionByName(m.select("u", F.col("m").alias("w"))).distinct()
 
     def mark(x: DataFrame) -> tuple:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# One task joins this many rows of a key with ease; only larger keys can be hot.
+HOT_ROWS = 100_000
+
 
 def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
     """Keys holding more than ``fraction`` of ``df``'s rows.
@@ -18,17 +21,32 @@ def hot_keys(df: DataFrame, key: str, fraction: float) -> DataFrame:
 
 
 def skew_safe_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "left", fraction: float = 0.001, hot: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "left",
+    fraction: float = 0.001,
+    hot: DataFrame | None = None,
+    rows: int | None = None,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Join ``left`` to ``right`` (unique on ``key``) without one task taking a hot key's rows.
 
-    Rows of ``left`` with a hot key meet a broadcast copy of the matching
-    ``right`` rows (at most ``1 / fraction`` of them, one per key); all other
-    rows take the ordinary shuffled join.  The union is the plain join.
-    ``hot`` may name the hot keys from a cheaper source than ``left``; which
-    keys count as hot changes only the balance, never the result.
+    A key is hot with more than ``hot_rows`` rows and more than ``fraction``
+    of all.  Rows of ``left`` with a hot key meet a broadcast copy of the
+    matching ``right`` rows (at most ``1 / fraction`` of them, one per key);
+    all other rows take the ordinary shuffled join.  The union is the plain
+    join.  ``hot`` may name the hot keys from a cheaper source than ``left``,
+    and ``rows`` the rows of ``left`` where they are known; both change only
+    the balance, never the result.
     """
-    hot = F.broadcast(hot if hot is not None else hot_keys(left, key, fraction))
+    if hot is None:
+        total = left.count() if rows is None else rows
+        if total <= hot_rows:
+            return left.join(right, key, how)
+        counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        hot = counts.where(F.col("_n") > max(hot_rows, int(total * fraction))).select(key)
+    hot = F.broadcast(hot)
     right_hot = F.broadcast(right.join(hot, key, "left_semi"))
     left_hot = left.join(hot, key, "left_semi")
     left_cold = left.join(hot, key, "left_anti")

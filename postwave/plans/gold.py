@@ -65,7 +65,7 @@ def prediction_table(posts: DataFrame, route_table: DataFrame, models: TermVoteM
     return score(routed, models)
 
 
-def refresh_prediction_table(spark: SparkSession, root: str) -> DataFrame:
+def current_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The gold prediction table over the current posts."""
     use_utc(spark)
     return prediction_table(current_posts(spark, root), routes(spark, root), load_models(spark, root))
@@ -133,7 +133,7 @@ def preview_model_output(spark: SparkSession, root: str, n: int = 10) -> DataFra
 
 def label_breakdown_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Posts, likes and share per topic for each general and each custom label."""
-    pred = refresh_prediction_table(spark, root)
+    pred = current_predictions(spark, root)
     kinds = pred.select(
         "topic", "like_count",
         F.explode(F.array(
@@ -149,7 +149,7 @@ def label_breakdown_by_topic(spark: SparkSession, root: str) -> DataFrame:
 
 def label_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Cross-tabulation of general and custom labels per topic."""
-    pred = refresh_prediction_table(spark, root)
+    pred = current_predictions(spark, root)
     agg = pred.groupBy("topic", "class_general_label", "class_custom").agg(F.count(F.lit(1)).alias("posts"))
     totals = agg.groupBy("topic", "class_general_label").agg(F.sum("posts").alias("_t")).select(
         F.col("topic").alias("_topic"), F.col("class_general_label").alias("_general"), "_t"
@@ -164,14 +164,14 @@ def label_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 def custom_label_daily_mix(spark: SparkSession, root: str) -> DataFrame:
     """Daily mix of custom labels per topic."""
-    pred = refresh_prediction_table(spark, root).where(F.col("created_at").isNotNull())
+    pred = current_predictions(spark, root).where(F.col("created_at").isNotNull())
     agg = pred.groupBy("topic", F.to_date("created_at").alias("day"), "class_custom").agg(
         F.count(F.lit(1)).alias("posts")
     )
     return share_of(agg, "posts", ["topic", "day"])
 
 
-def refresh_single_topic(spark: SparkSession, root: str, topic: str = "quarkdb", custom_model: str = "custom_quark") -> DataFrame:
+def single_topic_predictions(spark: SparkSession, root: str, topic: str = "quarkdb", custom_model: str = "custom_quark") -> DataFrame:
     """Silver and predictions for one topic folder, every English post scored with one custom model."""
     use_utc(spark)
     topics = read_table(spark, root, "search_topics").where(F.col("topic") == topic)
@@ -191,7 +191,7 @@ def label_drift_by_week(spark: SparkSession, root: str) -> DataFrame:
     Weeks start on Monday (UTC).  ``share`` is the label's posts over the
     topic's prediction rows that week, for each label kind separately.
     """
-    pred = refresh_prediction_table(spark, root).where(F.col("created_at").isNotNull())
+    pred = current_predictions(spark, root).where(F.col("created_at").isNotNull())
     kinds = pred.select(
         "topic", F.date_trunc("week", "created_at").cast("date").alias("week"),
         F.explode(F.array(

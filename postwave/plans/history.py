@@ -31,7 +31,7 @@ def with_intervals(versions: DataFrame) -> DataFrame:
     return out.withColumn("is_current", F.col("valid_to").isNull())
 
 
-def post_version_history(spark: SparkSession, root: str) -> DataFrame:
+def version_history(spark: SparkSession, root: str) -> DataFrame:
     """Every version of each post with ``[valid_from, valid_to)``; the last is current."""
     use_utc(spark)
     hist = with_intervals(version_log(tagged_landed(spark, root)))
@@ -126,7 +126,7 @@ def refresh_time_feature_table(spark: SparkSession, out: str, tagged: DataFrame)
 
 def edit_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Versions, edit duration and text or language changes of every edited post."""
-    hist = post_version_history(spark, root)
+    hist = version_history(spark, root)
 
     def changed(c: str):
         distinct = F.countDistinct(c) + F.max(F.col(c).isNull().cast("int"))

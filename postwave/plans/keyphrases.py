@@ -34,7 +34,7 @@ def keyword_table(posts: DataFrame, lang: str = "en", norm_col: str | None = Non
     return kws.select("topic", "id", "pk_id", "text", "entity", "score")
 
 
-def refresh_keyword_table(spark: SparkSession, root: str) -> DataFrame:
+def current_keywords(spark: SparkSession, root: str) -> DataFrame:
     """The gold keyword table over the current posts."""
     return keyword_table(current_posts(spark, root))
 
@@ -65,7 +65,7 @@ def parse_keyword_strings(spark: SparkSession, root: str) -> DataFrame:
 
 def top_keywords_by_topic(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` keyphrases per topic by the number of current English posts carrying them."""
-    kws = refresh_keyword_table(spark, root)
+    kws = current_keywords(spark, root)
     agg = kws.groupBy("topic", "entity").agg(
         F.countDistinct("pk_id").alias("posts"), F.avg("score").alias("mean_score")
     )
@@ -93,7 +93,7 @@ def keyword_cooccurrence(spark: SparkSession, root: str, min_posts: int = 3) ->
     A post carries at most five keyphrases, so it yields at most ten pairs;
     pairs are formed from each post's own short list, never across posts.
     """
-    kws = refresh_keyword_table(spark, root)
+    kws = current_keywords(spark, root)
     per_post = kws.groupBy("topic", "pk_id").agg(F.array_sort(F.collect_set("entity")).alias("e"))
     pairs = per_post.select(
         "topic", "pk_id",
@@ -136,7 +136,7 @@ def keyword_heavy_hitters_approx(spark: SparkSession, root: str, support: float
     whose estimate reaches 95% of the support threshold are reported, which
     returns every phrase at or above ``support`` and none far below it.
     """
-    kws = refresh_keyword_table(spark, root).select("topic", "entity", "pk_id")
+    kws = current_keywords(spark, root).select("topic", "entity", "pk_id")
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         state: dict[str, pd.Series] = {}

@@ -58,11 +58,6 @@ def current_posts(spark: SparkSession, root: str, extra: Sequence[str] = ()) ->
 
 # ---- registered jobs -------------------------------------------------------
 
-def refresh_current_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Current posts: latest version per edit chain, in the 16 silver columns."""
-    return current_posts(spark, root)
-
-
 def current_posts_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Current posts keyed by (topic, edit chain): a post landed under two topics stays current in both."""
     use_utc(spark)

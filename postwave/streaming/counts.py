@@ -40,6 +40,16 @@ def hourly_distinct_counts(stream: DataFrame, lateness: str = "96 hours") -> Dat
     return distinct.groupBy("topic", "hour", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 
+def start_hourly_counts(stream: DataFrame, out: str, trigger: dict | None = None, lateness: str = "96 hours") -> StreamingQuery:
+    """Count a stream of landed, topic-tagged rows; each batch's updated counts land in ``out/counts_log/batch_id=N``."""
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/counts_log/batch_id={batch_id}")
+
+    writer = hourly_distinct_counts(stream, lateness).writeStream.outputMode("update").foreachBatch(each)
+    return writer.option("checkpointLocation", f"{out}/_checkpoint").trigger(**(trigger or {"availableNow": True})).start()
+
+
 def run_hourly_counts(
     spark: SparkSession,
     landing_root: str,
@@ -49,17 +59,9 @@ def run_hourly_counts(
     max_files_per_trigger: int | None = None,
     lateness: str = "96 hours",
 ) -> StreamingQuery:
-    """Start the hourly count stream; each batch's updated counts land in ``out/counts_log/batch_id=N``."""
+    """Start the hourly counts over the landing folders."""
     stream = read_landing_stream(spark, landing_root, topics, max_files_per_trigger=max_files_per_trigger)
-    counts = hourly_distinct_counts(stream, lateness)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/counts_log/batch_id={batch_id}")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(each).option(
-        "checkpointLocation", f"{out}/_checkpoint"
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_hourly_counts(stream, out, trigger, lateness)
 
 
 def hourly_counts(spark: SparkSession, out: str) -> DataFrame:

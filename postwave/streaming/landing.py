@@ -3,7 +3,9 @@
 Layout: ``<root>/data/<folder>/<yyyyMMdd_HHmmss>.json`` (one file per poll
 run, one JSON object per line), or the partitioned form
 ``<root>/data/folder=<folder>/run=<yyyyMMdd_HHmmss>/part-*`` that a Spark
-writer produces.  Author and place objects sit beside it under
+writer produces.  Files of many small runs can be packed into
+``<root>/data/folder=<folder>/part-*``, where each row names its landing path
+in ``source_file``.  Author and place objects sit beside it under
 ``<root>/users`` and ``<root>/places``.
 
 The stream lists ``<root>/data`` recursively without partition inference and
@@ -18,7 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postwave.functions.paths import stamp_to_time
+from postwave.functions.paths import stamp_time
+from postwave.operators.posts import tag_topics_by_folder
 from postwave.session import bounded_broadcast
 
 LANDED_POST_DDL = (
@@ -29,7 +32,8 @@ LANDED_POST_DDL = (
     "reply_count: BIGINT, retweet_count: BIGINT>, "
     "referenced_tweets ARRAY<STRUCT<type: STRING, id: STRING>>"
 )
-PATH_PATTERN = r"/data/(?:folder=)?([^/]+)/(?:run=)?(\d{8}_\d{6})"
+FOLDER_PATTERN = r"/data/(?:folder=)?([^/]+)/"
+RUN_PATTERN = r"/data/[^/]+/(?:run=)?(\d{8}_\d{6})"
 
 
 def landed_columns(schema: str | StructType = LANDED_POST_DDL) -> list[str]:
@@ -72,7 +76,7 @@ def read_landing_stream(
     as ``landing/<folder>/data/<stamp>.json``.
     """
     tune_file_listing(spark)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(f"{schema}, source_file STRING").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.json(f"{root}/data")
@@ -81,17 +85,38 @@ def read_landing_stream(
     path = F.when(path.contains("/folder="), _percent_decode(path)).otherwise(path)
     located = raw.select(
         "*",
-        F.regexp_extract(path, PATH_PATTERN, 1).alias("folder"),
-        F.regexp_extract(path, PATH_PATTERN, 2).alias("run"),
+        F.regexp_extract(path, FOLDER_PATTERN, 1).alias("folder"),
+        F.regexp_extract(path, RUN_PATTERN, 1).alias("run"),
     )
     labels = bounded_broadcast(topics.select("folder", "topic"))
     tagged = located.join(labels, "folder", "inner")
-    source_file = F.concat(F.lit("landing/"), F.col("folder"), F.lit("/data/"), F.col("run"), F.lit(".json"))
+    own_path = F.concat(F.lit("landing/"), F.col("folder"), F.lit("/data/"), F.col("run"), F.lit(".json"))
+    source_file = F.coalesce("source_file", own_path)
     return tagged.select(
-        *landed_columns(schema), source_file.alias("source_file"), "topic", stamp_to_time(F.col("run")).alias("stamp"), "folder"
+        *landed_columns(schema), source_file.alias("source_file"), "topic", stamp_time(source_file).alias("stamp"), "folder"
     )
 
 
+def read_landed_table_stream(
+    spark: SparkSession,
+    path: str,
+    topics: DataFrame,
+    schema: str = LANDED_POST_DDL,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream a Parquet table of landed rows, with the columns of :func:`read_landing_stream`.
+
+    The table keeps the landing path of each row in ``source_file``.  Files
+    added to the table are read by the next trigger, each of them once.
+    """
+    reader = spark.readStream.schema(f"{schema}, source_file STRING")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # A pattern, as a file stream takes a table that is a single file only by pattern.
+    tagged = tag_topics_by_folder(reader.parquet(f"{path[:-1]}[{path[-1]}]"), topics)
+    return tagged.select(*landed_columns(schema), "source_file", "topic", stamp_time(F.col("source_file")).alias("stamp"), "folder")
+
+
 def _ddl(dt) -> str:
     from pyspark.sql import types as T
 

@@ -1,27 +1,27 @@
 """Landing to gold, continuously: one streaming query keeps silver, predictions and keywords current.
 
-Every micro-batch is reduced to its winner per edit chain, and written as
-three folders named by the batch id: predictions, keywords, then silver.
-A replayed batch rewrites exactly the folders of that batch id (the
-pipeline's own output, from the same input files), which makes a replay
-harmless, and
-because silver is written last, a stop between writes leaves the batch's
-gold rows unreferenced until the batch is replayed.
+Every micro-batch adds folders named by its batch id to the table logs:
+the gold rows of the posts that are newest in the batch, then every version
+of a post in the silver log.  A replayed batch rewrites exactly its own
+folders (the pipeline's own output, from the same input files), which makes
+a replay harmless, and because silver is written last, a stop between
+writes leaves the batch's gold rows unreferenced until it is replayed.
 
-Current tables are resolved on read:
+Tables are resolved on read:
 
 * current silver is the latest row per ``pk_id`` over the silver log (the
   newest compaction snapshot plus the batches after it), ``batch_id`` last
   in the order;
 * current gold rows are the gold log rows whose ``(pk_id, batch_id)``
   equals a current silver row's, so an edit that changes the text or the
-  language replaces or removes the post's gold rows.
+  language replaces or removes the post's gold rows;
+* the version history is the whole silver log, which compaction leaves alone.
 """
 
 from __future__ import annotations
 
 import uuid
-
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +29,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postwave.functions.text import normalise
+from postwave.functions.times import parse_iso
 from postwave.operators.changes import apply_changes_scd1
 from postwave.operators.models import TermVoteModels
 from postwave.operators.posts import SILVER_COLUMNS, filter_language
 from postwave.plans.gold import score
+from postwave.plans.history import with_intervals
 from postwave.plans.keyphrases import keyword_table
-from postwave.plans.silver import current_order, keyed_versions, to_silver
+from postwave.plans.silver import keyed_versions, to_silver
 from postwave.session import bounded_broadcast, read_existing
 from postwave.streaming.landing import read_landing_stream
 
+GOLD = ("predictions", "keywords")
+
+
 def log_order():
     """Current-row order over the silver log; ``batch_id`` breaks ties between identical rows."""
     return [F.col("id").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc(), F.col("batch_id").desc()]
@@ -63,82 +68,109 @@ class PipelineTables:
 
     @property
     def snapshots(self) -> str:
-        return f"{self.root}/silver_snapshots"
+        return f"{self.root}/snapshots"
 
     @property
     def manifest(self) -> str:
-        return f"{self.root}/silver_manifest"
+        return f"{self.root}/snapshot_manifest"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
-def batch_winners(batch: DataFrame) -> DataFrame:
-    """Silver rows of one batch's winners, with ``stamp`` kept for ordering across batches."""
-    rows = apply_changes_scd1(keyed_versions(batch), ["pk_id"], current_order())
-    return to_silver(rows, extra=["stamp"])
+def batch_versions(batch: DataFrame) -> DataFrame:
+    """Silver rows of each post version of the batch, from its latest landing, with that ``stamp``.
+
+    A version landed both with and without a valid creation time keeps a row
+    of each kind: the newest is current, and the history needs the time.
+    """
+    versions = keyed_versions(batch).withColumn("timed", parse_iso(F.col("created_at")).isNotNull())
+    latest = [F.col("stamp").desc_nulls_last(), F.col("topic").asc()]
+    return to_silver(apply_changes_scd1(versions, ["pk_id", "vid", "timed"], latest), extra=["stamp"])
+
+
+def batch_winners(versions: DataFrame) -> DataFrame:
+    """The current row of each post, as far as the batch knows."""
+    return apply_changes_scd1(versions, ["pk_id"], [F.col("id").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc()])
 
 
 def process_batch(
     batch: DataFrame,
     batch_id: int,
     tables: PipelineTables,
-    models: TermVoteModels,
+    models: TermVoteModels | None,
     route_table: DataFrame | None,
     custom_model: str | None = None,
     lang: str = "en",
+    gold: Collection[str] = GOLD,
 ) -> None:
     """Apply one micro-batch: gold first, silver last, each into its own ``batch_id`` folder."""
-    winners = batch_winners(batch).persist()
-    # English rows carry their normalised text once, for both models and keyphrases.
-    english = filter_language(winners, lang).withColumn("_norm", normalise(F.col("text"))).persist()
+    versions = batch_versions(batch).persist()
+    # Rows to score carry their normalised text once, for both models and keyphrases.
+    english = filter_language(batch_winners(versions), lang).withColumn("_norm", normalise(F.col("text"))).persist()
     try:
-        if custom_model is not None:
-            preds = score(english, models, custom_model=custom_model, norm_col="_norm")
-        else:
-            preds = score(english.join(route_table, "topic", "inner"), models, norm_col="_norm")
-        preds = preds.withColumn("batch_id", F.lit(batch_id))
-        preds.write.mode("overwrite").parquet(f"{tables.predictions_log}/batch_id={batch_id}")
-        kws = keyword_table(english, lang, norm_col="_norm").withColumn("batch_id", F.lit(batch_id))
-        kws.write.mode("overwrite").parquet(f"{tables.keywords_log}/batch_id={batch_id}")
-        winners.write.mode("overwrite").parquet(f"{tables.silver_log}/batch_id={batch_id}")
+        if "predictions" in gold:
+            if custom_model is not None:
+                preds = score(english, models, custom_model=custom_model, norm_col="_norm")
+            else:
+                preds = score(english.join(route_table, "topic", "inner"), models, norm_col="_norm")
+            preds.write.mode("overwrite").parquet(f"{tables.predictions_log}/batch_id={batch_id}")
+        if "keywords" in gold:
+            keywords = keyword_table(english, lang, norm_col="_norm")
+            keywords.write.mode("overwrite").parquet(f"{tables.keywords_log}/batch_id={batch_id}")
+        versions.write.mode("overwrite").parquet(f"{tables.silver_log}/batch_id={batch_id}")
     finally:
         english.unpersist()
-        winners.unpersist()
+        versions.unpersist()
 
 
-def run_pipeline(
-    spark: SparkSession,
-    landing_root: str,
+def start_pipeline(
+    stream: DataFrame,
     topics: DataFrame,
-    models: TermVoteModels,
+    models: TermVoteModels | None,
     out: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
     custom_model: str | None = None,
     lang: str = "en",
+    gold: Collection[str] = GOLD,
 ) -> StreamingQuery:
-    """Start the landing-to-gold query.
+    """Keep the tables under ``out`` current from a stream of landed, topic-tagged rows.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``: ``{"availableNow": True}``
     (the default) processes everything landed so far and stops;
     ``{"processingTime": "1 minute"}`` keeps running.  With ``custom_model``
     every English post is scored with that one model (single-topic mode);
-    otherwise each routed topic uses its own route model.
+    otherwise each routed topic uses its own route model.  ``gold`` names the
+    gold tables to keep; a folder must keep the same ones from its first run,
+    since landed rows are read once.
     """
     tables = PipelineTables(out)
     route_table = None
     if custom_model is None:
         route_table = bounded_broadcast(topics.where(F.col("route").isNotNull()).select("topic", "route"))
-    stream = read_landing_stream(spark, landing_root, topics, max_files_per_trigger=max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, tables, models, route_table, custom_model, lang)
+        process_batch(batch, batch_id, tables, models, route_table, custom_model, lang, gold)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", tables.checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def run_pipeline(
+    spark: SparkSession,
+    landing_root: str,
+    topics: DataFrame,
+    models: TermVoteModels,
+    out: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    custom_model: str | None = None,
+    lang: str = "en",
+) -> StreamingQuery:
+    """Start the pipeline over the landing folders; see :func:`start_pipeline`."""
+    stream = read_landing_stream(spark, landing_root, topics, max_files_per_trigger=max_files_per_trigger)
+    return start_pipeline(stream, topics, models, out, trigger, custom_model, lang)
 
 
 # ---- readers -------------------------------------------------------------------------
@@ -149,58 +181,69 @@ def _latest_snapshot(spark: SparkSession, tables: PipelineTables) -> tuple[int,
     return None if row is None else (row.version, row.max_batch_id, row.folder)
 
 
-def silver_log(spark: SparkSession, tables: PipelineTables) -> DataFrame:
-    """Every logged silver row that current reads must consider."""
-    log = spark.read.parquet(tables.silver_log)
+def _log(spark: SparkSession, tables: PipelineTables, path: str, name: str) -> DataFrame:
+    """The rows of one table log that current reads must consider: the newest snapshot and later batches."""
+    log = spark.read.parquet(path)
     snap = _latest_snapshot(spark, tables)
     if snap is None:
         return log
     _, max_batch, folder = snap
-    base = spark.read.parquet(folder)
-    return base.unionByName(log.where(F.col("batch_id") > max_batch))
+    return spark.read.parquet(f"{folder}/{name}").unionByName(log.where(F.col("batch_id") > max_batch))
 
 
 def current_silver_rows(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     """Latest silver row per ``pk_id``, with ``stamp`` and ``batch_id``."""
-    return apply_changes_scd1(silver_log(spark, tables), ["pk_id"], log_order())
+    return apply_changes_scd1(_log(spark, tables, tables.silver_log, "silver"), ["pk_id"], log_order())
 
 
 def current_silver(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     return current_silver_rows(spark, tables).select(*SILVER_COLUMNS)
 
 
-def _current_gold(spark: SparkSession, tables: PipelineTables, path: str) -> DataFrame:
+def version_history(spark: SparkSession, tables: PipelineTables) -> DataFrame:
+    """Every version of each post with its validity interval, from the whole silver log."""
+    log = spark.read.parquet(tables.silver_log).where(F.col("created_at").isNotNull())
+    latest = [F.col("stamp").desc_nulls_last(), F.col("topic").asc(), F.col("batch_id").desc()]
+    versions = apply_changes_scd1(log, ["pk_id", "id"], latest)
+    return with_intervals(versions.withColumnsRenamed({"id": "vid", "created_at": "created_ts"})).select(
+        "pk_id", F.col("vid").alias("id"), "topic", "text", "lang", "like_count", "valid_from", "valid_to", "is_current"
+    )
+
+
+def _current_gold(spark: SparkSession, tables: PipelineTables, path: str, name: str) -> DataFrame:
     keys = current_silver_rows(spark, tables).select("pk_id", "batch_id")
-    return spark.read.parquet(path).join(keys, ["pk_id", "batch_id"], "left_semi").drop("batch_id")
+    return _log(spark, tables, path, name).join(keys, ["pk_id", "batch_id"], "left_semi")
 
 
 def current_predictions(spark: SparkSession, tables: PipelineTables) -> DataFrame:
-    return _current_gold(spark, tables, tables.predictions_log).select(
+    return _current_gold(spark, tables, tables.predictions_log, "predictions").select(
         *SILVER_COLUMNS, "class_general_label", "class_custom"
     )
 
 
 def current_keywords(spark: SparkSession, tables: PipelineTables) -> DataFrame:
-    return _current_gold(spark, tables, tables.keywords_log).select("topic", "id", "pk_id", "text", "entity", "score")
+    return _current_gold(spark, tables, tables.keywords_log, "keywords").select("topic", "id", "pk_id", "text", "entity", "score")
 
 
-def compact_silver(spark: SparkSession, tables: PipelineTables) -> int:
-    """Write the current silver rows as a new snapshot, then record it in the manifest.
+def compact(spark: SparkSession, tables: PipelineTables, gold: Collection[str] = GOLD) -> int:
+    """Write the current silver and gold rows as a new snapshot, then record it in the manifest.
 
     Readers switch to the snapshot only once its manifest row exists, so a
     compaction stopped at any point leaves the previous state readable, and
-    batches after it keep applying on top.  Returns the new version.
+    batches after it keep applying on top.  Run it while the pipeline is
+    stopped or between its batches.  Returns the new version.
     """
-    log = spark.read.parquet(tables.silver_log)
-    max_batch = log.agg(F.max("batch_id")).first()[0]
+    max_batch = spark.read.parquet(tables.silver_log).agg(F.max("batch_id")).first()[0]
     snap = _latest_snapshot(spark, tables)
     version = 1 if snap is None else snap[0] + 1
     if max_batch is None:
         return version - 1
-    current = apply_changes_scd1(silver_log(spark, tables).where(F.col("batch_id") <= max_batch), ["pk_id"], log_order())
     # Each compaction writes a new folder; only the manifest row makes it visible.
     folder = f"{tables.snapshots}/v{version}-{uuid.uuid4().hex[:12]}"
-    current.write.parquet(folder)
+    current_silver_rows(spark, tables).write.parquet(f"{folder}/silver")
+    logs = {"predictions": tables.predictions_log, "keywords": tables.keywords_log}
+    for name in gold:
+        _current_gold(spark, tables, logs[name], name).write.parquet(f"{folder}/{name}")
     spark.createDataFrame([(version, int(max_batch), folder)], "version INT, max_batch_id BIGINT, folder STRING").write.mode(
         "append"
     ).parquet(tables.manifest)

@@ -28,7 +28,7 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
 
 
 def test_heavy_hitters(spark, sf001):
-    kws = keyphrases.refresh_keyword_table(spark, sf001)
+    kws = keyphrases.current_keywords(spark, sf001)
     n = {r.topic: r.N for r in kws.groupBy("topic").agg(F.countDistinct("pk_id").alias("N")).collect()}
     freq = {(r.topic, r.entity): r.f for r in kws.groupBy("topic", "entity").agg(F.countDistinct("pk_id").alias("f")).collect()}
     got = {(r.topic, r.entity): r.posts for r in keyphrases.keyword_heavy_hitters_approx(spark, sf001).collect()}

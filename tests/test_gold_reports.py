@@ -10,7 +10,7 @@ from tests import brute
 
 
 def _pred(spark, root):
-    return [r.asDict() for r in gold.refresh_prediction_table(spark, root).collect()]
+    return [r.asDict() for r in gold.current_predictions(spark, root).collect()]
 
 
 def test_label_reports(spark, sf001):
@@ -56,7 +56,7 @@ def test_single_topic_refresh(spark, sf001):
     con2.execute("CREATE OR REPLACE VIEW landed_posts AS SELECT * FROM '" + sf001 + "/landed_posts.parquet' WHERE source_file LIKE '%/" + folder + "/%'")
     one = con2.execute(f"WITH c AS ({reference_sql.statement('current_posts')}) SELECT pk_id, text FROM c WHERE lang = 'en'").fetchall()
     expect = {pk: (brute.vote(lex, "general", t), brute.vote(lex, "custom_quark", t)) for pk, t in one}
-    got = {r.pk_id: (r.class_general_label, r.class_custom) for r in gold.refresh_single_topic(spark, sf001).collect()}
+    got = {r.pk_id: (r.class_general_label, r.class_custom) for r in gold.single_topic_predictions(spark, sf001).collect()}
     assert got == expect and len(got) > 0
 
 

@@ -14,12 +14,12 @@ def test_extract_keywords_matches_brute_force(spark, sf001):
 def test_keyword_table_rows_are_english_current_posts(spark, sf001):
     _, posts = brute.current_posts(sf001, "WHERE lang = 'en'")
     expect = sorted((r.pk_id, p) for r in posts.itertuples() for _, p, _ in brute.keywords(r.text))
-    got = sorted((r.pk_id, r.entity) for r in keyphrases.refresh_keyword_table(spark, sf001).collect())
+    got = sorted((r.pk_id, r.entity) for r in keyphrases.current_keywords(spark, sf001).collect())
     assert got == expect
 
 
 def test_string_form_round_trips(spark, sf001):
-    table = {(r.pk_id, r.entity): round(float(r.score), 4) for r in keyphrases.refresh_keyword_table(spark, sf001).collect()}
+    table = {(r.pk_id, r.entity): round(float(r.score), 4) for r in keyphrases.current_keywords(spark, sf001).collect()}
     strings = keyphrases.keyword_strings(spark, sf001).collect()
     assert all("[" not in r.keywords and "]" not in r.keywords for r in strings)
     parsed = keyphrases.parse_keyword_strings(spark, sf001).collect()

@@ -24,7 +24,7 @@ def test_general_and_custom_labels_match_brute_force(spark, sf001):
 
 
 def test_prediction_table_and_sql_and_batched_agree(spark, sf001):
-    pred = {r.pk_id: (r.topic, r.class_general_label, r.class_custom) for r in gold.refresh_prediction_table(spark, sf001).collect()}
+    pred = {r.pk_id: (r.topic, r.class_general_label, r.class_custom) for r in gold.current_predictions(spark, sf001).collect()}
     via_sql = {r.pk_id: (r.topic, r.class_general_label, r.class_custom) for r in gold.score_posts_via_sql(spark, sf001).collect()}
     assert pred == via_sql and len(pred) > 0
     batched = {r.pk_id: r.class_custom for r in gold.batched_custom_classification(spark, sf001).collect()}
@@ -34,7 +34,7 @@ def test_prediction_table_and_sql_and_batched_agree(spark, sf001):
 
 def test_prediction_rows_are_routed_english_current_posts(spark, sf001):
     con, posts = brute.current_posts(sf001, "WHERE lang = 'en' AND topic IN (SELECT topic FROM search_topics WHERE route IS NOT NULL)")
-    got = gold.refresh_prediction_table(spark, sf001)
+    got = gold.current_predictions(spark, sf001)
     assert sorted(r.pk_id for r in got.select("pk_id").collect()) == sorted(posts.pk_id.tolist())
     assert "score" not in got.columns
 

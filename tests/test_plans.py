@@ -8,7 +8,7 @@ def plan(df):
 
 
 def test_current_posts_limit_runs_before_the_shuffle(spark, sf001):
-    text = plan(silver.refresh_current_posts(spark, sf001))
+    text = plan(silver.current_posts(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
@@ -18,12 +18,12 @@ def test_top_k_is_partial(spark, sf001):
 
 
 def test_single_topic_filter_reaches_the_scan(spark, sf001):
-    assert "PushedFilters: [IsNotNull(source_file), StringContains(source_file" in plan(gold.refresh_single_topic(spark, sf001))
+    assert "PushedFilters: [IsNotNull(source_file), StringContains(source_file" in plan(gold.single_topic_predictions(spark, sf001))
 
 
 def test_normaliser_runs_once_per_scored_row(spark, sf001):
-    assert plan(gold.refresh_prediction_table(spark, sf001)).count("ArrowEvalPython") == 1
-    assert plan(keyphrases.refresh_keyword_table(spark, sf001)).count("ArrowEvalPython") == 1
+    assert plan(gold.current_predictions(spark, sf001)).count("ArrowEvalPython") == 1
+    assert plan(keyphrases.current_keywords(spark, sf001)).count("ArrowEvalPython") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):

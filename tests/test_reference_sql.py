@@ -6,7 +6,7 @@ from postwave.plans import audit, authors, graph, history, popularity, reference
 from tests.helpers import duckdb_rows, rows_of
 
 CASES = [
-    (silver.refresh_current_posts, "current_posts"),
+    (silver.current_posts, "current_posts"),
     (popularity.topic_popularity_dashboard, "topic_popularity"),
     (popularity.topic_daily_popularity, "topic_daily_popularity"),
     (popularity.topic_share_of_voice, "topic_share_of_voice"),
@@ -28,7 +28,7 @@ CASES = [
     (audit.landing_file_audit, "landing_file_audit"),
     (audit.topic_overlap, "topic_overlap"),
     (audit.duplicate_delivery_report, "duplicate_delivery_report"),
-    (history.post_version_history, "post_version_history"),
+    (history.version_history, "post_version_history"),
     (history.edit_statistics, "edit_statistics"),
     (history.late_version_report, "late_version_report"),
     (history.author_sessions, "author_sessions"),
@@ -50,4 +50,4 @@ def test_job_equals_reference_sql(spark, request, dataset, job, sql):
 
 def test_minimum_slice_answer(spark, sf0001):
     rows = {r.topic: (r.posts, r.likes) for r in popularity.topic_popularity_dashboard(spark, sf0001).collect()}
-    assert sum(p for p, _ in rows.values()) == silver.refresh_current_posts(spark, sf0001).where("lang = 'en'").count()
+    assert sum(p for p, _ in rows.values()) == silver.current_posts(spark, sf0001).where("lang = 'en'").count()

@@ -9,7 +9,7 @@ from tests import brute
 
 
 def _keyword_rows(spark, root):
-    return [(r.topic, r.pk_id, r.entity, float(r.score)) for r in keyphrases.refresh_keyword_table(spark, root).collect()]
+    return [(r.topic, r.pk_id, r.entity, float(r.score)) for r in keyphrases.current_keywords(spark, root).collect()]
 
 
 def test_top_keywords_and_cooccurrence(spark, sf001):
