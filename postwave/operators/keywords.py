@@ -38,26 +38,33 @@ def keyword_sql(norm_expr: str, top_n: int = 5) -> str:
         f"filter(regexp_extract_all({norm_expr}, {sql_string(KEYWORD_TOKEN_PATTERN)}, 0), "
         f"x -> NOT array_contains({stop}, x))"
     )
-    n1 = "greatest(size(tk) - 1, 0)"
-    body = _let(
-        "array_distinct(tk)", "d",
-        _let(
-            "transform(d, u -> size(filter(tk, x -> x = u)))", "c",
-            _let(
-                "map_from_arrays(d, c)", "cm",
-                _let(
-                    "sqrt(aggregate(c, 0D, (a, x) -> a + x * x))", "nrm",
-                    "transform(slice(array_sort(array_distinct(concat("
-                    "transform(d, u -> named_struct('s', -round(cm[u] / nrm, 4), 'p', u)), "
-                    f"zip_with(slice(tk, 1, {n1}), slice(tk, 2, {n1}), (a, b) -> named_struct("
-                    "'s', -round(CASE WHEN a = b THEN cm[a] / nrm ELSE (cm[a] + cm[b]) / (sqrt(2D) * nrm) END, 4), "
-                    "'p', concat(a, ' ', b)))"
-                    f"))), 1, {top_n}), (k, i) -> named_struct('rank', i + 1, 'entity', k.p, "
-                    "'score', CAST(-k.s AS FLOAT), 'score_text', CAST(-k.s AS STRING)))",
-                ),
-            ),
-        ),
+    # Tokens are counted as runs of the sorted tokens: "first" holds where each run starts and "runs"
+    # its length; "counts" brings the lengths back to the order of the text.
+    phrases = (
+        "array_sort(concat("
+        "zip_with(first, runs, (i, n) -> named_struct('s', -round(n / nrm, 4), 'p', sorted[i].w)), "
+        "transform(slice(tk, 2, size(tk)), (b, i) -> named_struct("
+        "'s', -round(CASE WHEN tk[i] = b THEN counts[i] / nrm ELSE (counts[i] + counts[i + 1]) / (sqrt(2D) * nrm) END, 4), "
+        "'p', concat(tk[i], ' ', b)))"
+        "))"
+    )
+    # Repeats of a phrase are neighbours after sorting.
+    best = (
+        f"transform(slice(filter(found, (k, i) -> NOT get(found, i - 1) <=> k), 1, {top_n}), (k, i) -> named_struct("
+        "'rank', i + 1, 'entity', k.p, 'score', CAST(-k.s AS FLOAT), 'score_text', CAST(-k.s AS STRING)))"
     )
+    steps = [
+        ("array_sort(transform(tk, (x, i) -> named_struct('w', x, 'i', i)))", "sorted"),
+        ("filter(transform(sorted, (x, i) -> i), i -> NOT get(sorted, i - 1).w <=> sorted[i].w)", "first"),
+        ("zip_with(first, slice(first, 2, size(first)), (i, j) -> coalesce(j, size(sorted)) - i)", "runs"),
+        ("transform(array_sort(zip_with(sorted, flatten(transform(runs, n -> array_repeat(n, n))), "
+         "(x, n) -> named_struct('i', x.i, 'n', n))), x -> x.n)", "counts"),
+        ("sqrt(aggregate(runs, 0D, (a, x) -> a + double(x) * x))", "nrm"),
+        (phrases, "found"),
+    ]
+    body = best
+    for value, name in reversed(steps):
+        body = _let(value, name, body)
     return f"CASE WHEN {norm_expr} IS NULL THEN NULL ELSE {_let(toks, 'tk', body)} END"
 
 

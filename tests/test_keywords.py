@@ -1,5 +1,6 @@
 """Keyphrase extraction against a brute-force extractor, and the string round trip."""
 
+from postwave.operators.keywords import extract_keywords
 from postwave.plans import keyphrases
 from tests import brute
 
@@ -30,3 +31,11 @@ def test_string_form_round_trips(spark, sf001):
 
 def test_scores_print_in_shortest_form():
     assert brute.keywords("data data") == [(1, "data", 1.0), (2, "data data", 1.0)]
+
+
+def test_very_long_and_empty_texts(spark):
+    # 60,000 different words and one that returns after each of them.
+    long = " ".join(f"w{i} spark" for i in range(60_000))
+    posts = spark.createDataFrame([(1, long), (2, ""), (3, None), (4, "the of")], "pk_id long, text string")
+    found = extract_keywords(posts).collect()
+    assert {r.pk_id for r in found} == {1} and found[0].entity == "spark" and len(found) == 5
