@@ -73,11 +73,16 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
     return DomainClassifier(index.labels, dict(zip(counter.vocabulary, weights, strict=True)), model.interceptVector.toArray())
 
 
-def _rates(share: np.ndarray, steps: list[np.ndarray]) -> np.ndarray:
-    """Rates after all gradient steps, from one, never below zero."""
-    rate = np.ones(len(share))
+def _least(share: np.ndarray, kept: int | None) -> np.ndarray:
+    """The lowest rate of each document: one if the kept domain is its likeliest, else zero."""
+    return np.zeros(len(share)) if kept is None else (share.argmax(axis=1) == kept).astype(np.float64)
+
+
+def _rates(share: np.ndarray, steps: list[np.ndarray], kept: int | None = None) -> np.ndarray:
+    """Rates after all gradient steps, from one, never below the lowest."""
+    rate, least = np.ones(len(share)), _least(share, kept)
     for step in steps:
-        rate = np.maximum(0, rate - share @ step)
+        rate = np.maximum(least, rate - share @ step)
     return rate
 
 
@@ -91,6 +96,8 @@ class Mixture:
 
     classifier: DomainClassifier
     steps: list[np.ndarray]
+    # Number of the domain whose documents are all used.
+    kept: int | None = None
 
     def sample(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The documents with all columns, each as many times as its rate says.
@@ -102,7 +109,7 @@ class Mixture:
             for batch in batches:
                 for part in slices(batch, text):
                     texts = part.column(text).to_pylist()
-                    rate = _rates(self.classifier.probabilities(texts)[1], self.steps)
+                    rate = _rates(self.classifier.probabilities(texts)[1], self.steps, self.kept)
                     yield part.take(pa.array(np.repeat(np.arange(len(part)), copies(rate, _draws(texts)))))
 
         return docs.mapInArrow(run, docs.schema)
@@ -120,13 +127,18 @@ def copies(rate: np.ndarray, draw: np.ndarray) -> np.ndarray:
 
 
 def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text",
-                total_tokens: float | None = None, tolerance: float = 1e-3, max_steps: int = 200) -> tuple[Mixture, DataFrame]:
+                total_tokens: float | None = None, tolerance: float = 1e-3, max_steps: int = 200,
+                keep: str | None = None) -> tuple[Mixture, DataFrame]:
     """Rates for all documents whose expected tokens per domain match ``weights``.
 
     Returns the mixture and one row per document: its id, ``n_tokens``,
     ``shares`` (in the order of the classifier's domains), ``rate`` and
     ``copies``.  Without ``total_tokens`` the mix is the largest that repeats no
-    domain.  Null and empty texts have no tokens and no effect on the fit.
+    domain.  With ``keep``, the mix has all tokens of that domain, each document
+    for which it is the likeliest is used at least once, and the other weights
+    are upper bounds: scarce domains are not repeated, and what the kept
+    documents themselves hold of a domain always stays.  Null and empty texts
+    have no tokens and no effect on the fit.
     Raises ``ValueError`` when the targets are not met within ``tolerance``
     after ``max_steps`` steps, for instance because no document has the domain.
     """
@@ -145,37 +157,52 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str
 
     scored = rows.mapInArrow(classify, f"id {id_type}, n_tokens long, draw long, shares array<double>").checkpoint()
 
-    def expected(steps: list[np.ndarray]) -> np.ndarray:
+    kept = classifier.domains.index(keep) if keep else None
+
+    def expected(steps: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of each domain at the rates after ``steps``, and at the lowest rates."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(domains)
+            total, least = np.zeros(domains), np.zeros(domains)
             for batch in batches:
-                share = _shares(batch, domains)
-                total += (_rates(share, steps) * batch.column("n_tokens").to_numpy()) @ share
-            yield pa.record_batch({"domain": np.arange(domains), "tokens": total})
+                share, count = _shares(batch, domains), batch.column("n_tokens").to_numpy()
+                total += (_rates(share, steps, kept) * count) @ share
+                least += (_least(share, kept) * count) @ share
+            yield pa.record_batch({"domain": np.arange(domains), "tokens": total, "least": least})
 
-        sums = scored.mapInArrow(run, "domain long, tokens double").groupBy("domain").agg(F.sum("tokens").alias("t")).collect()
-        return np.array([t for _, t in sorted(map(tuple, sums))]) if sums else np.zeros(domains)
+        sums = scored.mapInArrow(run, "domain long, tokens double, least double").groupBy("domain").agg(F.sum("tokens"), F.sum("least")).collect()
+        found = np.array(sorted(map(tuple, sums))) if sums else np.zeros((domains, 3))
+        return found[:, 1], found[:, 2]
 
-    mass = expected([])
+    mass, least = expected([])
     wanted = np.array([weights.get(d, 0.0) for d in classifier.domains])
     wanted = wanted / wanted.sum()
     if total_tokens is None:
-        total_tokens = min((m / w for m, w in zip(mass, wanted, strict=True) if w > 0), default=0.0)
+        full = wanted > 0 if kept is None else np.arange(domains) == kept
+        total_tokens = min((mass[full] / wanted[full]).tolist(), default=0.0)
     target = wanted * total_tokens
+    bounded = np.full(domains, kept is not None)
+    if kept is not None:
+        bounded[kept] = False
+        # Repeating the kept documents alone must be within the bounds, so that rates always exist.
+        target = np.maximum(target, np.where(bounded, least * max(1.0, target[kept] / max(1.0, least[kept])), 0))
+
+    def miss(tokens: np.ndarray) -> np.ndarray:
+        return np.where(bounded, np.maximum(0, tokens - target), tokens - target)
+
     steps: list[np.ndarray] = []
-    error = mass - target
+    error = miss(mass)
     while np.abs(error).max() > tolerance * max(1.0, total_tokens):
         if len(steps) == max_steps:
             raise ValueError(f"domains miss their targets by {dict(zip(classifier.domains, error, strict=True))} tokens")
         steps.append(error / np.maximum(mass, 1))
-        error = expected(steps) - target
+        error = miss(expected(steps)[0])
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rate = _rates(_shares(batch, domains), steps)
+            rate = _rates(_shares(batch, domains), steps, kept)
             use = copies(rate, batch.column("draw").to_numpy())
             yield pa.record_batch({"id": batch.column("id"), "n_tokens": batch.column("n_tokens"), "shares": batch.column("shares"),
                                    "rate": rate, "copies": use})
 
     result = scored.mapInArrow(decide, f"id {id_type}, n_tokens long, shares array<double>, rate double, copies long")
-    return Mixture(classifier, steps), result.withColumnRenamed("id", doc_id)
+    return Mixture(classifier, steps, kept), result.withColumnRenamed("id", doc_id)

@@ -59,7 +59,7 @@ def leaked_test_items(spark: SparkSession, root: str) -> DataFrame:
     return items.matches(read_table(spark, root, "documents"))
 
 
-# Shares of all tokens: mostly sound prose, some poor and very little abusive text.
+# Shares of all tokens: all sound prose, at most some poor and very little abusive text.
 DOMAIN_WEIGHTS = {"sound": 0.93, "poor": 0.06, "toxic": 0.01}
 
 
@@ -67,7 +67,8 @@ def domain_mixture(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> t
     """Fit a mixture whose domains follow the quality and toxicity labels."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "sound").when(F.col("quality") == 0, "poor")
     classifier = mixing.learn_domains(docs, labels.withColumn("domain", domain))
-    return mixing.fit_mixture(docs, classifier, {d: DOMAIN_WEIGHTS[d] for d in classifier.domains})
+    return mixing.fit_mixture(docs, classifier, {d: DOMAIN_WEIGHTS[d] for d in classifier.domains},
+                              keep="sound" if "sound" in classifier.domains else None)
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -79,6 +79,19 @@ def test_rates_meet_the_target_shares(spark):
     assert all(used[r["doc_id"]] == r["copies"] for r in rows)
 
 
+def test_a_kept_domain_loses_nothing_where_others_are_scarce(spark):
+    rng = random.Random(6)
+    langs = ["fr" if i % 100 == 0 else "de" if i % 5 == 0 else "en" for i in range(600)]
+    table = spark.createDataFrame([(i, sentence(rng, lang, 60)) for i, lang in enumerate(langs)], "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(langs)), "doc_id long, domain string")
+    weights = {"en": 0.8, "de": 0.1, "fr": 0.1}
+    rows = mixing.fit_mixture(table, mixing.learn_domains(table, labels), weights, keep="en")[1].collect()
+    rate = {lang: [r["rate"] for r in rows if langs[r["doc_id"]] == lang] for lang in weights}
+    assert min(rate["en"]) >= 1 and max(rate["en"]) < 1.1
+    assert sum(rate["de"]) == pytest.approx(len(rate["en"]) / 8, rel=0.05)
+    assert rate["fr"] == pytest.approx([1] * 6, abs=0.05)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark):
     rng = random.Random(5)
     texts = ["a" * int(rng.paretovariate(1.2) * 20) + str(i % 300) for i in range(900)] + [None, ""]
