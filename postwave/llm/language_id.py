@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ORDER = 4
 DISCOUNT = 0.75
-# The models learn from about this many labelled texts, chosen by hash.
+# The models learn from about this many labelled texts, as many of each language as possible.
 SAMPLE_TEXTS = 3_000
 UNDETERMINED = "und"
 
@@ -150,31 +150,49 @@ def _count_grams(languages: list[str]) -> Callable[[Iterator[pa.RecordBatch]], I
     return run
 
 
+def _sample(rows: DataFrame, sample_texts: int) -> tuple[list[str], DataFrame]:
+    """The languages, and about ``sample_texts`` rows divided evenly among them, with ``held`` for a fifth.
+
+    What a rare language can't fill goes to the others.  Each language has at
+    least one text for the counts and, if it has another part, one held back.
+    """
+    bucket = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000))
+    held = F.pmod(F.xxhash64("lang", "text"), F.lit(5)) == 0
+    found = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min(F.when(~held, bucket)).alias("counted"), F.min(F.when(held, bucket)).alias("held"))
+    bounds, left = [], sample_texts
+    sizes = sorted(found.collect(), key=lambda r: (r["n"], r["lang"]))
+    for i, r in enumerate(sizes):
+        take = min(r["n"], max(0, left) // (len(sizes) - i))
+        left -= take
+        share = -(-take * 1_000_000 // r["n"])
+        bounds.append((r["lang"], r["counted"] is None, *[max(share, 1 + (r[part] or 0)) for part in ("counted", "held")]))
+    if not bounds:
+        return [], rows
+    limits = rows.sparkSession.createDataFrame(bounds, "lang string, only_held boolean, counted_below long, held_below long")
+    joined = rows.join(F.broadcast(limits), "lang").where(bucket < F.when(held, F.col("held_below")).otherwise(F.col("counted_below")))
+    return sorted(b[0] for b in bounds), joined.select("text", "lang", (held & ~F.col("only_held")).alias("held"))
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS,
           tolerance: float = 2.0) -> LanguageModels:
     """Fit the models and the rejection limits on labelled texts.
 
-    Null texts and labels are left out.  About ``sample_texts`` texts, chosen
-    by their hash, are used: four fifths for the counts, the rest for the
-    limits.  A text is rejected when it needs over ``tolerance`` times the
+    Null labels and texts without letters are left out.  About ``sample_texts``
+    texts, chosen by their hash and divided evenly among the languages, are
+    used: four fifths for the counts, the rest for the limits.  A text is rejected when it needs over ``tolerance`` times the
     bits per letter of the 99th percentile of held-back texts of its language.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    total = rows.count()
-    languages = sorted(r[0] for r in rows.select("lang").distinct().limit(10_000).collect())
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().where(F.col("text").rlike(r"\p{L}"))
+    languages, sample = _sample(rows, sample_texts)
     if not languages:
         raise ValueError("there are no labelled texts to learn from")
-    bucket = F.pmod(F.xxhash64("text", "lang"), F.lit(1_000_000))
-    share = min(1_000_000, -(-sample_texts * 1_000_000 // max(1, total)))
-    sample = rows.where(bucket < share)
-    held = F.pmod(F.xxhash64("lang", "text"), F.lit(5)) == 0
-    counts = sample.where(~held).mapInArrow(_count_grams(languages), "lang long, gram long, n long")
+    counts = sample.where("not held").mapInArrow(_count_grams(languages), "lang long, gram long, n long")
     table = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy("lang", "gram").toArrow()
     if len(table) == 0:
         raise ValueError("the labelled texts hold no letters")
     model = fit(languages, table["lang"].to_numpy(), table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy())
 
-    scored = sample.where(held).mapInArrow(_judge(model), "lang string, lang_pred string, score double, bits double, letters long")
+    scored = sample.where("held").mapInArrow(_judge(model), "lang string, lang_pred string, score double, bits double, letters long")
     high = scored.where("lang = lang_pred").groupBy("lang").agg(F.percentile_approx("bits", 0.99).alias("p")).collect()
     limits = {r["lang"]: r["p"] * tolerance for r in high}
     usual = max(limits.values(), default=np.inf)

@@ -46,6 +46,16 @@ def test_language_of_unseen_texts(spark):
     assert {r["doc_id"] for r in language_id.keep_identified(docs, model).collect()} == {i for i, _, _ in new}
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    rng = random.Random(7)
+    langs = ["en"] * 3000 + ["de"] * 12 + ["fr"]
+    rows = [(i, sentence(rng, lang), lang) for i, lang in enumerate(langs)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_texts=60)
+    docs = spark.createDataFrame([(lang, sentence(rng, lang)) for lang in WORDS], "doc_id string, text string")
+    assert all(r["lang_pred"] == r["doc_id"] for r in language_id.identify(docs, model).collect())
+    assert language_id.keep_identified(docs, model).count() == 3
+
+
 def test_test_items_are_found_inside_texts(spark):
     rng = random.Random(2)
     word = [f"w{i}" for i in range(3000)]
