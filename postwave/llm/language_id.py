@@ -44,7 +44,12 @@ def grams(texts: list[str | None], table: np.ndarray) -> tuple[np.ndarray, np.nd
     """
     lowered = [(t or "").lower() for t in texts]
     code = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
-    code = np.where(code < 1 << 16, table[np.minimum(code, (1 << 16) - 1)], np.uint16(0xFFFF)).astype(np.uint64)
+    letter = table[np.minimum(code, (1 << 16) - 1)]
+    high = np.flatnonzero(code >= 1 << 16)
+    if len(high):
+        kinds, at = np.unique(code[high], return_inverse=True)
+        letter[high] = np.array([0xFFFF if chr(c).isalpha() else 0 for c in kinds], np.uint16)[at]
+    code = letter.astype(np.uint64)
     row = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
     if len(code) == 0:
         return code, row

@@ -56,6 +56,14 @@ def test_rare_languages_are_learned_from_large_tables(spark):
     assert language_id.keep_identified(docs, model).count() == 3
 
 
+def test_emoji_are_no_letters():
+    table = language_id.letter_table()
+    key, row = language_id.grams(["\U0001F600\U0001F680", "so \U0001F600 good", "so good", "\U00010330"], table)
+    assert not key[row == 0].any()
+    assert key[row == 1].tolist() == key[row == 2].tolist()
+    assert key[row == 3].tolist() == [0xFFFF]
+
+
 def test_test_items_are_found_inside_texts(spark):
     rng = random.Random(2)
     word = [f"w{i}" for i in range(3000)]
