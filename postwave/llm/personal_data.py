@@ -4,7 +4,7 @@ Fixed patterns find e-mail and network addresses, payment cards and phone
 numbers.  These are the seeds of a bootstrap: the words before them are
 lexical patterns, a pattern is trusted by the share of its instances that are
 known, and what a trusted pattern introduces becomes known for the next
-pass.  All steps are SQL expressions, joins and aggregations.
+pass, until a pass finds nothing new.  All steps are SQL expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ def _context(text: Column, start: Column) -> Column:
     return F.regexp_extract(before, r"(\S+\s+\S+\s+[^\sA-Za-z0-9]*)$", 1)
 
 
-def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", passes: int = 3,
+def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        min_known: int = 3, min_share: float = 0.5) -> DataFrame:
     """One row per document: its id and ``spans``, an array of ``struct<start, rank, kind, end, value>``.
 
@@ -120,8 +120,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
         F.col("e.context").alias("context"), F.lower("e.span.value").alias("value")).agg(
         F.max((F.col("e.span.kind") != LEARNED).cast("int")).alias("known"))
     edges = edges.checkpoint()
-    trusted = None
-    for _ in range(passes):
+    # Known values only ever increase, so the loop ends.
+    while True:
         scores = edges.groupBy("context").agg(F.sum("known").alias("k"), F.count("known").alias("n"))
         trusted = scores.where((F.col("k") >= min_known) & (F.col("k") >= min_share * F.col("n")) & (F.col("k") < F.col("n"))).select("context")
         trusted = trusted.checkpoint()
