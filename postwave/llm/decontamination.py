@@ -51,6 +51,8 @@ class Index:
     block_max: np.ndarray
     width: int
     item_of: np.ndarray
+    # Words in one shingle of each item: fewer than usual for a short question.
+    span: np.ndarray
     questions: list[np.ndarray]
     answers: list[np.ndarray]
 
@@ -91,6 +93,7 @@ def build_index(questions: pa.Array, answers: pa.Array) -> Index | None:
         return np.split(hashes, np.cumsum(np.bincount(rows, minlength=len(questions)))[:-1])
 
     return Index(words, np.searchsorted(at, np.arange(len(words) + 1)), part, impact, *maxima, width, item_of,
+                 np.minimum(OVERLAP_WORDS, np.bincount(item, minlength=len(questions))),
                  by_item(shingles(word, item, OVERLAP_WORDS)), by_item(word_hashes(answers, letters_only=True)))
 
 
@@ -175,7 +178,7 @@ def match_texts(index: Index, texts: pa.Array, threshold: float, question: float
                 continue
             reach = len(index.questions[item]) + len(index.answers[item]) + 2 * PART
             around = word[max(low, a - reach) : min(high, b + reach)]
-            near = shingles(around, np.zeros(len(around), np.int64), OVERLAP_WORDS if len(index.questions[item]) > 1 else min(OVERLAP_WORDS, len(around)))[0]
+            near = shingles(around, np.zeros(len(around), np.int64), int(index.span[item]))[0]
             q, s = _share(index.questions[item], near), _share(index.answers[item], around)
             if q >= question and s >= answer:
                 best[r, item] = (score, q, s)
@@ -190,7 +193,7 @@ class Decontamination:
     or empty answer asks for no overlap.  ``threshold`` is the least BM25
     score of a passage relative to the item part's score for itself;
     ``question`` and ``answer`` are the least shares of the question's
-    five-word shingles and of the answer's words near the passage.
+    five-word shingles (a shorter question is one shingle) and of the answer's words near the passage.
     """
 
     def __init__(self, items: DataFrame, item_id: str = "item_id", question: str = "text", answer: str | None = None,

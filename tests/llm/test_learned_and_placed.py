@@ -83,6 +83,14 @@ def test_test_items_are_found_inside_texts(spark):
     assert nothing.matches(table).count() == 0 and nothing.clean(table).count() == len(docs)
 
 
+def test_short_test_items_are_found_inside_texts(spark):
+    items = spark.createDataFrame([(1, "capital of Mali?"), (2, "who discovered radium first")], "item_id long, text string")
+    rest = " ".join(f"w{i}" for i in range(70))
+    docs = [(1, f"{rest} Capital of Mali {rest}"), (2, f"{rest} who discovered radium first {rest}"), (3, f"{rest} Mali of capital {rest}"), (4, "capital of Mali")]
+    found = Decontamination(items).matches(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2), (4, 1)}
+
+
 def test_rates_meet_the_target_shares(spark):
     rng = random.Random(4)
     docs = [(i, sentence(rng, "en" if i % 4 else "de", 60)) for i in range(400)] + [(900, None), (901, "")]
