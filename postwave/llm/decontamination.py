@@ -164,8 +164,10 @@ def match_texts(index: Index, texts: pa.Array, threshold: float, question: float
         live = bound.any(axis=1)
         kept = np.repeat(live, np.diff(first, append=len(of)))
         asked, of, bound = asked[kept], of[kept], bound[live]
+    if len(asked) == 0:
+        return []
     best: dict[tuple[int, int], tuple[float, float, float]] = {}
-    cuts = np.flatnonzero(np.append(True, of[1:] != of[:-1])) if len(of) else np.zeros(0, np.int64)
+    cuts = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
     for i, (c, d) in enumerate(zip(cuts, np.append(cuts[1:], len(of)), strict=True)):
         a = int(opening[of[c]])
         r = int(row[a])

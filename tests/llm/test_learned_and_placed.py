@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from postwave.llm import language_id, mixing, sharding
-from postwave.llm.decontamination import Decontamination
+from postwave.llm.decontamination import Decontamination, build_index, match_texts
 from postwave.llm.main_text import extract_main_text, main_text
 
 # Made-up sentences of three small languages.
@@ -91,6 +92,16 @@ def test_short_test_items_are_found_inside_texts(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2), (4, 1)}
 
 
+def test_texts_that_share_a_few_words_with_an_item_hold_none():
+    rng = random.Random(8)
+    items = [" ".join(rng.choices([f"w{k}" for k in range(900)], k=60)) for _ in range(200)]
+    index = build_index(pa.array(items), pa.array([None] * 200, pa.string()))
+    # Words of items that share a coarse block but no fine one; one text at a time, so that nothing is left.
+    for i in range(195):
+        text = " ".join(word for item in items[i : i + 5] for word in rng.sample(item.split(), k=8))
+        assert match_texts(index, pa.array([text]), 0.6, 0.5, 0.5) == []
+
+
 def test_rates_meet_the_target_shares(spark):
     rng = random.Random(4)
     docs = [(i, sentence(rng, "en" if i % 4 else "de", 60)) for i in range(400)] + [(900, None), (901, "")]
