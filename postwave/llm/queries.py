@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwave.llm import decontamination, language_id, main_text, mixing, personal_data, quality_rules, sharding, similar_texts
+from postwave.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    main_text,
+    mixing,
+    personal_data,
+    quality_rules,
+    sharding,
+    similar_texts,
+    token_alignment,
+)
 from postwave.session import read_table
 
 
@@ -82,3 +95,18 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", sharding.text_size(F.col("text")).alias("size"), F.coalesce(F.crc32(F.encode("text", "UTF-8")), F.lit(0)).alias("text_crc32"), "text")
     placed = sharding.with_slots(sharding.shard_of_texts(docs, 8).drop("text"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under a language model learned without a held-out seventh."""
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", (~held).alias("learn"))
+    return language_model.score_texts(docs, "learn").select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_links(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens align in every document; ``tokenizers`` is the folder of their files."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    a, b = token_alignment.ByteLevelBpe(f"{folder}/byte_bpe_50k.json"), token_alignment.SentencePieces(f"{folder}/piece_bpe_32k.model")
+    return token_alignment.alignment_strength(read_table(spark, root, "documents"), a, b)
