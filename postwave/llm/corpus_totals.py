@@ -60,7 +60,7 @@ def distinct_keys(keys: np.ndarray) -> np.ndarray:
 
 def questions(block: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
     """One row for each part: the block's keys there, which are sorted and distinct, and their counts."""
-    cuts = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts))
+    cuts = np.searchsorted(keys, np.arange(1, parts, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // parts))
     return pa.table({
         "block": np.full(parts, block), "part": np.arange(parts),
         "keys": pa.array([pack_sorted(k) for k in np.split(keys, cuts)], pa.binary()),

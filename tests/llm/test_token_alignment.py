@@ -5,8 +5,11 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from postwave.llm.corpus_totals import answer, answers_of_block, questions
 from postwave.llm.token_alignment import ByteLevelBpe, SentencePieces, align_tokens, alignment_strength
 
 
@@ -77,3 +80,12 @@ def test_alignment_equals_all_overlaps(spark, tokenizers):
 def test_empty_table_aligns_to_nothing(spark, tokenizers):
     none = spark.createDataFrame([], "doc_id string, text string")
     assert alignment_strength(none, *tokenizers).count() == align_tokens(none, *tokenizers).count() == 0
+
+
+def test_one_part_answers_all_keys(spark):
+    keys, counts = np.array([1, 5, 1 << 63], np.uint64), np.array([2, 0, 3])
+    asked = [questions(block, keys, counts, 1) for block in (7, 8)]
+    table = spark.createDataFrame(pa.concat_tables(asked))
+    found = answer(table).toArrow()
+    assert sorted(found["block"].to_pylist()) == [7, 8]
+    assert answers_of_block(found.slice(0, 1)).tolist() == [4, 0, 6]
