@@ -30,22 +30,30 @@ def _desc_nulls_last(c: Column) -> list[Column]:
     return [c.isNull(), -c]
 
 
-def current_profiles_from(profiles: DataFrame) -> DataFrame:
-    """One row per author id: the values of its latest landing.
+def landing_order() -> Column:
+    """Order in which the rows of an author count, the one that holds first.
 
-    Ties go by ``source_file``, then the largest follower and tweet counts,
-    then the other columns ascending.  The pick is a ``min`` over an ordering
-    struct, a partial aggregation, so an author on every page costs one row
-    per task before the shuffle.
+    The latest landing, then ``source_file``, then the largest follower and
+    tweet counts, then the other columns ascending.
     """
-    order = F.struct(
+    return F.struct(
         *_desc_nulls_last(F.unix_micros("stamp")),
         F.col("source_file"),
         *_desc_nulls_last(F.col("followers_count")),
         *_desc_nulls_last(F.col("tweet_count")),
         *[F.col(c) for c in ["username", "name", "created_at", "description", "location", "verified",
                              "verified_type", "protected", "following_count", "listed_count"]],
-    ).alias("o")
+    )
+
+
+def current_profiles_from(profiles: DataFrame) -> DataFrame:
+    """One row per author id: the values of its latest landing.
+
+    Ties go by :func:`landing_order`.  The pick is a ``min`` over an ordering
+    struct, a partial aggregation, so an author on every page costs one row
+    per task before the shuffle.
+    """
+    order = landing_order().alias("o")
     payload = F.struct(*[F.col(c) for c in ["username", "name", "description", "location", "verified",
                                             "protected", "created_at", *COUNTS]])
     agg = profiles.groupBy("id").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postwave.functions.text import normalise
+from postwave.operators import embedding_keywords
 from postwave.operators.keywords import (
     KEYWORD_TOKEN_PATTERN,
     STOP_WORDS,
@@ -44,6 +45,15 @@ def extract_post_keywords(spark: SparkSession, root: str) -> DataFrame:
     return extract_keywords(current_posts(spark, root), keep=("pk_id",)).select("pk_id", "rank", "entity", "score")
 
 
+def extract_keywords_by_embedding(
+    spark: SparkSession, root: str, model: embedding_keywords.EmbeddingModel = embedding_keywords.trigram_counts,
+    ngram: tuple[int, int] = (1, 2), top_n: int = 5,
+) -> DataFrame:
+    """Top keyphrases of every current English post, by how close ``model`` places phrase and text."""
+    posts = filter_language(current_posts(spark, root), "en")
+    return embedding_keywords.extract_keywords_by_embedding(posts, model, ngram=ngram, top_n=top_n)
+
+
 def keyword_strings_of(posts: DataFrame) -> DataFrame:
     """The keyphrase string of each English post with at least one phrase."""
     normed = filter_language(posts, "en").select("pk_id", normalise(F.col("text")).alias("_norm"))

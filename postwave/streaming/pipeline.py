@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,10 +42,18 @@ from postwave.streaming.landing import read_landing_stream
 
 GOLD = ("predictions", "keywords")
 
+# Where landed rows name their page and place on it, these decide between landings of one moment.
+PAGE_PLACE = ("page_id", "position")
 
-def log_order():
+
+def page_order(df: DataFrame) -> list[Column]:
+    """The later place first, as far as ``df`` knows it."""
+    return [F.col(c).desc_nulls_last() for c in PAGE_PLACE if c in df.columns]
+
+
+def log_order(log: DataFrame) -> list[Column]:
     """Current-row order over the silver log; ``batch_id`` breaks ties between identical rows."""
-    return [F.col("id").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc(), F.col("batch_id").desc()]
+    return [F.col("id").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc(), *page_order(log), F.col("batch_id").desc()]
 
 
 @dataclass(frozen=True)
@@ -86,13 +94,15 @@ def batch_versions(batch: DataFrame) -> DataFrame:
     of each kind: the newest is current, and the history needs the time.
     """
     versions = keyed_versions(batch).withColumn("timed", parse_iso(F.col("created_at")).isNotNull())
-    latest = [F.col("stamp").desc_nulls_last(), F.col("topic").asc()]
-    return to_silver(apply_changes_scd1(versions, ["pk_id", "vid", "timed"], latest), extra=["stamp"])
+    latest = [F.col("stamp").desc_nulls_last(), F.col("topic").asc(), *page_order(versions)]
+    extra = ["stamp", *[c for c in PAGE_PLACE if c in versions.columns]]
+    return to_silver(apply_changes_scd1(versions, ["pk_id", "vid", "timed"], latest), extra=extra)
 
 
 def batch_winners(versions: DataFrame) -> DataFrame:
     """The current row of each post, as far as the batch knows."""
-    return apply_changes_scd1(versions, ["pk_id"], [F.col("id").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc()])
+    latest = [F.col("id").desc(), F.col("stamp").desc_nulls_last(), F.col("topic").asc(), *page_order(versions)]
+    return apply_changes_scd1(versions, ["pk_id"], latest)
 
 
 def process_batch(
@@ -173,6 +183,15 @@ def run_pipeline(
     return start_pipeline(stream, topics, models, out, trigger, custom_model, lang)
 
 
+def create_tables(
+    spark: SparkSession, tables: PipelineTables, models: TermVoteModels | None, topics: DataFrame, schema: str, gold: Collection[str] = GOLD
+) -> None:
+    """Start the table logs with an empty batch, so they can be read before anything has landed."""
+    if read_existing(spark.read.parquet, tables.silver_log) is None:
+        nothing = spark.createDataFrame([], f"{schema}, source_file STRING, topic STRING, stamp TIMESTAMP, folder STRING")
+        process_batch(nothing, -1, tables, models, topics.where(F.col("route").isNotNull()).select("topic", "route"), gold=gold)
+
+
 # ---- readers -------------------------------------------------------------------------
 
 def _latest_snapshot(spark: SparkSession, tables: PipelineTables) -> tuple[int, int, str] | None:
@@ -193,7 +212,8 @@ def _log(spark: SparkSession, tables: PipelineTables, path: str, name: str) -> D
 
 def current_silver_rows(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     """Latest silver row per ``pk_id``, with ``stamp`` and ``batch_id``."""
-    return apply_changes_scd1(_log(spark, tables, tables.silver_log, "silver"), ["pk_id"], log_order())
+    log = _log(spark, tables, tables.silver_log, "silver")
+    return apply_changes_scd1(log, ["pk_id"], log_order(log))
 
 
 def current_silver(spark: SparkSession, tables: PipelineTables) -> DataFrame:
@@ -203,7 +223,7 @@ def current_silver(spark: SparkSession, tables: PipelineTables) -> DataFrame:
 def version_history(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     """Every version of each post with its validity interval, from the whole silver log."""
     log = spark.read.parquet(tables.silver_log).where(F.col("created_at").isNotNull())
-    latest = [F.col("stamp").desc_nulls_last(), F.col("topic").asc(), F.col("batch_id").desc()]
+    latest = [F.col("stamp").desc_nulls_last(), F.col("topic").asc(), *page_order(log), F.col("batch_id").desc()]
     versions = apply_changes_scd1(log, ["pk_id", "id"], latest)
     return with_intervals(versions.withColumnsRenamed({"id": "vid", "created_at": "created_ts"})).select(
         "pk_id", F.col("vid").alias("id"), "topic", "text", "lang", "like_count", "valid_from", "valid_to", "is_current"
