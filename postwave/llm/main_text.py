@@ -31,14 +31,17 @@ INLINE = set(
     "time tt u var".split())
 # Elements that never hold main text.
 APART = set(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea "
+    "aside button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea "
     "title".split())
-# Names in ``class`` and ``id`` that mark what surrounds an article.
-NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disclaimer|disqus|footer|gdpr|header|login|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo[a-z]*|related|replies|share|sharing|sidebar|signup|"
-    r"social|sponsor[a-z]*|subscribe|toolbar|widget)(?:$|[^a-z])")
-ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "form", "menu", "navigation", "search"}
+# Words in ``class`` and ``id`` that mark what surrounds an article, and words that only say where or in what shape.
+# A name counts when all its parts are such words, so "site-footer" does and "social-history" does not.
+AROUND = re.compile(
+    r"ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|disqus|footer|gdpr|header|login|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notices?|pagination|popup|promo[a-z]*|related|replies|share|sharing|sidebar|signup|social|sponsor[a-z]*|subscribe|toolbar|widget")
+PLACE = set(
+    "area articles bar block bottom box buttons col column container fixed form global group icons inner item items left links list main media "
+    "outer overlay page post posts primary right secondary section site slot sticky the top unit wrap wrapper".split())
+ROLES = {"alert", "alertdialog", "banner", "complementary", "contentinfo", "dialog", "menu", "navigation", "search"}
 # An element of the first kind ends an open element of the second kind, within the third.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
@@ -46,6 +49,17 @@ ENDS = {
 # Siblings of the best element that count as text by themselves.
 TEXTUAL = set("p h1 h2 h3 h4 h5 h6 ul ol dl blockquote pre table figure".split())
 LEVELS = 5
+# A block of so many characters outside links reads like prose.
+PROSE = 80
+
+
+def _surrounds(names: str) -> bool:
+    """Whether one of the names marks what surrounds an article."""
+    for name in names.split():
+        parts = [x for x in re.split(r"[^a-z]+", name) if x]
+        if any(AROUND.fullmatch(x) for x in parts) and all(x in PLACE or AROUND.fullmatch(x) for x in parts):
+            return True
+    return False
 
 
 @dataclass
@@ -59,6 +73,7 @@ class Element:
     chars: int = 0
     linked: int = 0
     links: int = 0
+    prose: int = 0
 
 
 @dataclass
@@ -113,7 +128,7 @@ class _Tree(HTMLParser):
         parent = self.open[-1]
         inside = tag == "header" and self._find({"article", "main"}, set()) is None
         apart = self.elements[parent].apart or tag in APART or inside or "hidden" in given or given.get("role") in ROLES
-        named = tag not in ("html", "body", "main") and bool(NAMES.search(given.get("class", "")) or NAMES.search(given.get("id", "")))
+        named = tag not in ("html", "body", "main") and (_surrounds(given.get("class", "")) or _surrounds(given.get("id", "")))
         self.elements.append(Element(tag, parent, apart, named))
         self.open.append(len(self.elements) - 1)
         if tag == "a":
@@ -163,14 +178,16 @@ def main_text(html: str | None) -> str:
     tree.feed(html or "")
     tree.close()
     nodes = tree.elements
-    for n in nodes[1:]:
-        # A named element that holds the title is a wrapper, not an extra.
-        n.apart |= nodes[n.parent].apart or (n.named and not n.title)
-    blocks = []
     for b in tree.blocks:
         b.text = " ".join("".join(b.pieces).split())
-        if b.text and not nodes[b.element].apart:
-            blocks.append(b)
+        nodes[b.element].prose += len(b.text) if len(b.text) - b.linked >= PROSE else 0
+    for n in reversed(nodes[1:]):
+        nodes[n.parent].prose += n.prose
+    for n in nodes[1:]:
+        # A named element that holds the title is a wrapper, not an extra; so is a form around most of the page's prose.
+        form = n.tag == "form" and 2 * n.prose <= nodes[0].prose
+        n.apart |= nodes[n.parent].apart or form or (n.named and not n.title)
+    blocks = [b for b in tree.blocks if b.text and not nodes[b.element].apart]
     for b in blocks:
         nodes[b.element].chars += len(b.text)
         nodes[b.element].linked += min(b.linked, len(b.text))
@@ -210,8 +227,9 @@ def main_text(html: str | None) -> str:
         elif i and n.parent == nodes[best].parent:
             kept[i] = density(n) < 0.5 and (n.tag in TEXTUAL or score(n) >= least)
         elif i:
-            # Lists of links inside the article are menus.
-            kept[i] = kept[n.parent] and not (n.links > 2 and density(n) > 0.6 and n.tag not in ("p", "article"))
+            # Lists of links are menus, unless the page says what its article is: then they belong to it.
+            menu = nodes[best].tag not in ("article", "main") and n.links > 2 and density(n) > 0.6 and n.tag not in ("p", "article")
+            kept[i] = kept[n.parent] and not menu
     return "\n".join(b.text for b in blocks if kept[b.element])
 
 

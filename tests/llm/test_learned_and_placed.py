@@ -34,6 +34,19 @@ def test_main_text_of_a_page(spark):
     assert len(main_text("<article><p>" + "long, text " * 100_000 + "</article>")) == 1_099_999
 
 
+def test_article_text_in_unusual_places():
+    prose = "The river rises in the hills, crosses three valleys, and reaches the sea after a slow course of many miles."
+    form = f"<body><form id=aspnet><nav><a href=1>Home</a></nav><h1>River</h1><p>{prose}</p><p>{prose}</p><input name=x></form></body>"
+    assert main_text(form) == f"River\n{prose}\n{prose}"
+    signup = f"<body><div><h1>River</h1><p>{prose}</p><form>Your address <input name=x></form></div></body>"
+    assert main_text(signup) == f"River\n{prose}"
+    links = "".join(f"<li><a href={i}>Source number {i}</a></li>" for i in range(5))
+    listed = main_text(f"<body><article><h1>River</h1><p>{prose}</p><h2>References</h2><ul>{links}</ul></article></body>")
+    assert listed.split("\n") == ["River", prose, "References", *[f"Source number {i}" for i in range(5)]]
+    section = f"<body><article><p>{prose}</p><section class=social-history><p>{prose}</p></section><div class='post-comments'><p>{prose}</p></div></article></body>"
+    assert main_text(section) == f"{prose}\n{prose}"
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, lang), lang) for i, lang in enumerate(list(WORDS) * 60)]
