@@ -186,11 +186,12 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_te
     texts, chosen by their hash and divided evenly among the languages, are
     used: four fifths for the counts, the rest for the limits.  A text is rejected when it needs over ``tolerance`` times the
     bits per letter of the 99th percentile of held-back texts of its language.
+    Without labelled texts the models know no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna().where(F.col("text").rlike(r"\p{L}"))
     languages, sample = _sample(rows, sample_texts)
     if not languages:
-        raise ValueError("there are no labelled texts to learn from")
+        return LanguageModels([], 2.0**-16, limits=np.zeros(0))
     counts = sample.where("not held").mapInArrow(_count_grams(languages), "lang long, gram long, n long")
     table = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).orderBy("lang", "gram").toArrow()
     if len(table) == 0:
@@ -207,6 +208,9 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_te
 
 def judge(model: LanguageModels, texts: pa.Array, table: np.ndarray) -> dict[str, np.ndarray]:
     """Language, confidence, bits per letter and letter count of each text."""
+    if not model.languages:
+        nothing = np.zeros(len(texts))
+        return {"lang_pred": np.full(len(texts), UNDETERMINED, object), "score": nothing, "bits": nothing, "letters": nothing.astype(np.int64), "best": nothing}
     bits, letters = model.entropies(texts.to_pylist(), table)
     best = bits.argmin(axis=1)
     lowest = bits[np.arange(len(best)), best]
@@ -232,7 +236,8 @@ def identify(docs: DataFrame, model: LanguageModels, doc_id: str = "doc_id", tex
     """One row per document: its id, ``lang_pred``, ``score``, ``bits`` and ``letters``.
 
     ``score`` is the share of the chosen language among all.  Null texts and
-    texts without a letter get ``und`` and score zero.
+    texts without a letter get ``und`` and score zero, and so do all texts
+    when the models know no language; ``letters`` is then zero.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     out = f"id {dict(rows.dtypes)['id']}, lang_pred string, score double, bits double, letters long"
@@ -240,7 +245,10 @@ def identify(docs: DataFrame, model: LanguageModels, doc_id: str = "doc_id", tex
 
 
 def keep_identified(docs: DataFrame, model: LanguageModels, text: str = "text") -> DataFrame:
-    """The documents, all columns as they were, without those that the models reject."""
+    """The documents, all columns as they were, without those that the models reject; models without a language reject none."""
+    if not model.languages:
+        return docs
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = letter_table()
         for batch in batches:

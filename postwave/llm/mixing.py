@@ -14,7 +14,7 @@ from __future__ import annotations
 import sys
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,8 @@ class DomainClassifier:
             count[i] = len(words)
             for word in self.weights.keys() & set(words):
                 score[i] += self.weights[word]
+        if not self.domains:
+            return count, score
         score = np.exp(score - score.max(axis=1, keepdims=True))
         return count, score / score.sum(axis=1, keepdims=True)
 
@@ -59,15 +61,19 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
                   sample_texts: int = SAMPLE_TEXTS) -> DomainClassifier:
     """Fit the classifier on at most ``sample_texts`` labelled ids, chosen by hash.
 
-    ``labelled`` has a row per id with its domain; nulls are left out, and an
-    id with several labels counts for each.
+    ``labelled`` has a row per id with its domain; nulls and texts without
+    words are left out, and an id with several labels counts for each.  With
+    nothing to learn from, the classifier knows no domains.
     """
     ids = labelled.select(F.col(doc_id).alias("id"), F.col(domain).alias("domain")).dropna()
     sample = ids.orderBy(F.xxhash64("id", "domain"), "id", "domain").limit(sample_texts)
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna().join(F.broadcast(sample), "id").checkpoint()
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text").rlike(r"\S")).join(F.broadcast(sample), "id").checkpoint()
+    learned = rows.count()
+    if learned == 0:
+        return DomainClassifier([], {}, np.zeros(0))
     index = StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc").fit(rows)
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\s+", toLowercase=False).transform(index.transform(rows))
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=3, vocabSize=VOCABULARY).fit(tokens)
+    counter = CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=3 if learned >= 30 else 1, vocabSize=VOCABULARY).fit(tokens)
     model = LogisticRegression(family="multinomial", regParam=0.002, maxIter=60).fit(counter.transform(tokens))
     weights = model.coefficientMatrix.toArray().T
     return DomainClassifier(index.labels, dict(zip(counter.vocabulary, weights, strict=True)), model.interceptVector.toArray())
@@ -98,6 +104,8 @@ class Mixture:
     steps: list[np.ndarray]
     # Number of the domain whose documents are all used.
     kept: int | None = None
+    # Share of all tokens that each domain gets at these rates.
+    reached: dict[str, float] = field(default_factory=dict)
 
     def sample(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """The documents with all columns, each as many times as its rate says.
@@ -128,7 +136,7 @@ def copies(rate: np.ndarray, draw: np.ndarray) -> np.ndarray:
 
 def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str, float], doc_id: str = "doc_id", text: str = "text",
                 total_tokens: float | None = None, tolerance: float = 1e-3, max_steps: int = 200,
-                keep: str | None = None) -> tuple[Mixture, DataFrame]:
+                keep: str | None = None, strict: bool = True) -> tuple[Mixture, DataFrame]:
     """Rates for all documents whose expected tokens per domain match ``weights``.
 
     Returns the mixture and one row per document: its id, ``n_tokens``,
@@ -139,8 +147,11 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str
     are upper bounds: scarce domains are not repeated, and what the kept
     documents themselves hold of a domain always stays.  Null and empty texts
     have no tokens and no effect on the fit.
-    Raises ``ValueError`` when the targets are not met within ``tolerance``
-    after ``max_steps`` steps, for instance because no document has the domain.
+    A classifier without domains leaves all rates at one.
+    When the targets are not met within ``tolerance`` after ``max_steps``
+    steps, for instance because no document has the domain, ``strict`` raises
+    ``ValueError``; otherwise the last rates hold, and ``reached`` of the
+    mixture tells what they give.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     domains = len(classifier.domains)
@@ -175,7 +186,7 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str
 
     mass, least = expected([])
     wanted = np.array([weights.get(d, 0.0) for d in classifier.domains])
-    wanted = wanted / wanted.sum()
+    wanted = wanted / max(wanted.sum(), 1e-300)
     if total_tokens is None:
         full = wanted > 0 if kept is None else np.arange(domains) == kept
         total_tokens = min((mass[full] / wanted[full]).tolist(), default=0.0)
@@ -190,12 +201,16 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str
         return np.where(bounded, np.maximum(0, tokens - target), tokens - target)
 
     steps: list[np.ndarray] = []
+    tokens = mass
     error = miss(mass)
-    while np.abs(error).max() > tolerance * max(1.0, total_tokens):
+    while np.abs(error).max(initial=0) > tolerance * max(1.0, total_tokens):
+        if len(steps) == max_steps and not strict:
+            break
         if len(steps) == max_steps:
             raise ValueError(f"domains miss their targets by {dict(zip(classifier.domains, error, strict=True))} tokens")
         steps.append(error / np.maximum(mass, 1))
-        error = miss(expected(steps)[0])
+        tokens = expected(steps)[0]
+        error = miss(tokens)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -205,4 +220,5 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str
                                    "rate": rate, "copies": use})
 
     result = scored.mapInArrow(decide, f"id {id_type}, n_tokens long, shares array<double>, rate double, copies long")
-    return Mixture(classifier, steps, kept), result.withColumnRenamed("id", doc_id)
+    reached = dict(zip(classifier.domains, (tokens / max(1.0, tokens.sum())).tolist(), strict=True))
+    return Mixture(classifier, steps, kept, reached), result.withColumnRenamed("id", doc_id)

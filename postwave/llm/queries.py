@@ -81,7 +81,7 @@ def domain_mixture(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> t
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "sound").when(F.col("quality") == 0, "poor")
     classifier = mixing.learn_domains(docs, labels.withColumn("domain", domain))
     return mixing.fit_mixture(docs, classifier, {d: DOMAIN_WEIGHTS[d] for d in classifier.domains},
-                              keep="sound" if "sound" in classifier.domains else None)
+                              keep="sound" if "sound" in classifier.domains else None, strict=False)
 
 
 def document_rates(spark: SparkSession, root: str) -> DataFrame:

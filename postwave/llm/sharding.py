@@ -23,6 +23,8 @@ from postwave.session import ensure_checkpoint_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 KEY = ["_hash", "_crc", "_size"]
+# Groups that a task places at once, to bound its memory.
+GROUPS = 50_000
 
 
 def difference(partitions: list[list[int]]) -> tuple[list[list[int]], list[int]]:
@@ -58,13 +60,18 @@ def difference(partitions: list[list[int]]) -> tuple[list[list[int]], list[int]]
 
 
 def _place_groups(shards: int):
+    """Place all groups of a task, the largest first, some at a time on top of what is placed already."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if len(b)]
         if not rows:
             return
-        table = pa.Table.from_batches(rows).sort_by([(c, "ascending") for c in KEY])
-        place, _ = difference([[int(n)] + [0] * (shards - 1) for n in table["_bytes"].to_numpy()])
-        yield from table.append_column("_part", pa.array([p[0] for p in place], pa.int32())).to_batches()
+        table = pa.Table.from_batches(rows).sort_by([("_bytes", "descending"), *[(c, "ascending") for c in KEY]])
+        size, part, sums = table["_bytes"].to_numpy(), np.zeros(len(table), np.int32), [0] * shards
+        for at in range(0, len(size), GROUPS):
+            place, sums = difference([sums, *[[int(n)] + [0] * (shards - 1) for n in size[at : at + GROUPS]]])
+            part[:at] = np.array(place[0], np.int32)[part[:at]]
+            part[at : at + GROUPS] = [p[0] for p in place[1:]]
+        yield from table.append_column("_part", pa.array(part)).to_batches()
     return run
 
 
@@ -82,8 +89,10 @@ def shard_of_texts(docs: DataFrame, shards: int, text: str = "text") -> DataFram
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    raw = F.coalesce(F.col(text), F.lit(""))
-    keyed = docs.drop("shard").withColumns({"_hash": F.xxhash64(raw), "_crc": F.crc32(F.encode(raw, "UTF-8")), "_size": text_size(raw)})
+    raw = F.coalesce(F.col("_text"), F.lit(""))
+    # The documents travel as one column, so that theirs can have any names.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "shard"]).alias("doc")
+    keyed = docs.select(whole, F.col(text).alias("_text")).withColumns({"_hash": F.xxhash64(raw), "_crc": F.crc32(F.encode(raw, "UTF-8")), "_size": text_size(raw)}).drop("_text")
     groups = keyed.groupBy(*KEY).agg(F.sum("_size").alias("_bytes"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = groups.repartition(tasks, *KEY)
@@ -96,18 +105,20 @@ def shard_of_texts(docs: DataFrame, shards: int, text: str = "text") -> DataFram
     names = [(t, p, final[i][p]) for i, t in enumerate(order) for p in range(shards)]
     by_part = spark.createDataFrame(names, "_task int, _part int, shard int")
     by_text = placed.join(F.broadcast(by_part), ["_task", "_part"]).select(*KEY, "shard")
-    return keyed.join(by_text, KEY).select(*docs.drop("shard").columns, "shard")
+    return keyed.join(by_text, KEY).select("doc.*", "shard")
 
 
 def with_slots(rows: DataFrame) -> DataFrame:
     """Add ``slot``, which counts the rows of each ``shard`` from 0 without gaps.
 
     Rows are counted per task and shard first, so no task sees a whole shard.
+    An existing column ``slot`` is replaced.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    stable = rows.withColumn("_at", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_at", 33)).checkpoint()
+    whole = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c.lower() != "slot"]).alias("doc")
+    stable = rows.select(whole, "shard").withColumn("_at", F.monotonically_increasing_id()).withColumn("_task", F.shiftright("_at", 33)).checkpoint()
     counts = stable.groupBy("shard", "_task").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("_task")) - F.col("count")
     own = F.row_number().over(Window.partitionBy("shard", "_task").orderBy("_at"))
     return stable.withColumn("_own", own).join(counts.select("shard", "_task", before.alias("_before")), ["shard", "_task"]).withColumn(
-        "slot", F.col("_before") + F.col("_own") - 1).select(*rows.columns, "slot")
+        "slot", F.col("_before") + F.col("_own") - 1).select("doc.*", "slot")

@@ -329,7 +329,8 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     # The smallest id, and for repeated ids the text with the smallest hash.
     chosen = groups.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("_one")).select(
         F.col("_one.id").alias("_id"), F.col("_one.text_hash").alias("_hash"))
-    wordless = ~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    rows = docs.withColumn("_text_hash", F.xxhash64(text))
-    kept = rows.where(~wordless).join(chosen, rows[doc_id].eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    return kept.dropDuplicates([doc_id, "_text_hash"]).unionByName(rows.where(wordless)).select(*docs.columns)
+    # The documents travel as one column, so that theirs can have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(doc_id).alias("_doc_id"), F.xxhash64(text).alias("_text_hash"),
+                       (~F.coalesce(F.col(text), F.lit("")).rlike(r"[^\x20\x09-\x0D]")).alias("_wordless"))
+    kept = rows.where("not _wordless").join(chosen, F.col("_doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
+    return kept.dropDuplicates(["_doc_id", "_text_hash"]).unionByName(rows.where("_wordless")).select("doc.*")
