@@ -2,7 +2,7 @@
 
 import pytest
 
-from postwave.plans import audit, authors, graph, history, point_in_time, popularity, reference_sql, silver
+from postwave.plans import audit, authors, graph, history, page_reports, point_in_time, popularity, reference_sql, silver
 from tests.helpers import duckdb_rows, rows_of
 
 CASES = [
@@ -36,6 +36,7 @@ CASES = [
     (authors.follower_growth, "follower_growth"),
     (authors.posts_with_author_profile, "posts_with_author_profile"),
     (authors.verified_share_by_topic, "verified_share_by_topic"),
+    (page_reports.topic_geography, "topic_geography"),
     (point_in_time.build_point_in_time_features, "point_in_time_features"),
     (graph.reply_depth, "reply_depth"),
     (graph.reply_latency_by_topic, "reply_latency_by_topic"),
