@@ -212,7 +212,7 @@ class Decontamination:
             columns = [rows[c].combine_chunks() if len(rows) else pa.array([], pa.string()) for c in ("question", "answer")]
             index = build_index(*[c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns])
             if index:
-                self.shards.append((items.sparkSession.sparkContext.broadcast(index), rows["item_id"].to_pylist()))
+                self.shards.append((items.sparkSession.sparkContext.broadcast(vars(index)), rows["item_id"].to_pylist()))
 
     def matches(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """``doc_id, item_id, score, question_overlap, answer_overlap``, one row per document row and item found in it.
@@ -236,11 +236,12 @@ class Decontamination:
         return docs
 
 
-def _find(index, names: list, limits: tuple[float, float, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _find(shared, names: list, limits: tuple[float, float, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = Index(**shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
-                hits = match_texts(index.value, part.column("text"), *limits)
+                hits = match_texts(index, part.column("text"), *limits)
                 if hits:
                     row, item, score, question, answer = zip(*hits, strict=True)
                     yield pa.record_batch({
@@ -249,11 +250,12 @@ def _find(index, names: list, limits: tuple[float, float, float]) -> Callable[[I
     return run
 
 
-def _drop(index, text: str, limits: tuple[float, float, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _drop(shared, text: str, limits: tuple[float, float, float]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = Index(**shared.value)
         for batch in batches:
             for part in slices(batch, text):
                 keep = np.ones(len(part), bool)
-                keep[[hit[0] for hit in match_texts(index.value, part.column(text), *limits)]] = False
+                keep[[hit[0] for hit in match_texts(index, part.column(text), *limits)]] = False
                 yield part.filter(pa.array(keep))
     return run

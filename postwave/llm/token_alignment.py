@@ -164,10 +164,9 @@ def align_tokens(docs: DataFrame, a: ByteLevelBpe | SentencePieces, b: ByteLevel
     tokenizers have no groups.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    sources = docs.sparkSession.sparkContext.broadcast((a, b))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = [t.load() for t in sources.value]
+        loaded = [t.load() for t in (a, b)]
         for batch in batches:
             for part in slices(batch, "text"):
                 tokens = tokenize(part.column("text").to_pylist(), *loaded)
@@ -186,10 +185,10 @@ def _pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return ((b.astype(np.uint64) * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)) << np.uint64(32)) | a.astype(np.uint64)
 
 
-def _align(sources) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _align(tokenizers: tuple) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per text its numbers, the digest of its groups, and its pairs as places among the slice's; these stand in the first row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = [t.load() for t in sources.value]
+        loaded = [t.load() for t in tokenizers]
         size = max(len(t.pieces) for t in loaded)
         names = [b"%d%c" % (i, c) for c in b",|;" for i in range(size)]
         for batch in batches:
@@ -266,7 +265,7 @@ def alignment_strength(docs: DataFrame, a: ByteLevelBpe | SentencePieces, b: Byt
     id_type = dict(rows.dtypes)["id"]
     numbers = "n_a long, n_b long, n_groups long, n_links long"
     path = f"{scratch_dir(spark, 'alignment')}/texts"
-    rows.mapInArrow(_align(spark.sparkContext.broadcast((a, b))), f"block long, id {id_type}, {numbers}, groups_sha256 string, "
+    rows.mapInArrow(_align((a, b)), f"block long, id {id_type}, {numbers}, groups_sha256 string, "
                     "pairs binary, times binary, keys binary, counts binary").write.parquet(path)
     texts = spark.read.parquet(path)
     blocks = texts.where("keys is not null").select("block", "keys", "counts")
