@@ -1,10 +1,12 @@
 """Personal data in texts: fixed patterns, and identifiers learned from their context.
 
 Fixed patterns find e-mail and network addresses, payment cards and phone
-numbers.  These are the seeds of a bootstrap: the words before them are
-lexical patterns, a pattern is trusted by the share of its instances that are
-known, and what a trusted pattern introduces becomes known for the next
-pass, until a pass finds nothing new.  All steps are SQL expressions, joins and aggregations.
+numbers.  These, and credentials that their name or format gives away, are the
+seeds of a bootstrap: the words around them, the name they are assigned to and
+their shape are lexical patterns, a pattern is trusted by the share of its
+instances that are known, and what a trusted pattern introduces becomes known
+for the next pass, until a pass finds nothing new.  All steps are SQL
+expressions, joins and aggregations.
 """
 
 from __future__ import annotations
@@ -28,6 +30,12 @@ PATTERNS = {
 }
 # A word with at least six letters and digits, one of them a digit.
 IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9][A-Za-z0-9-]{4,}+(?<=[A-Za-z0-9])"
+# Names that credentials are assigned to, and the fixed beginnings of common access keys.
+SECRET_NAME = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)[:=]$"
+KEY_START = r"(?:^|[^a-z0-9])(?:gh[opsru]_|glpat-|sk_live_|sk_test_|xox[abprs]-)$"
+KEY_FORMAT = "^(?:AKIA|ASIA)[0-9A-Z]{16}$"
+# How many characters on either side of a value its patterns can use.
+CONTEXT_CHARS = 60
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?"
 
 
@@ -90,21 +98,41 @@ def fixed_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9@]"), spans).otherwise(found_none)
 
 
-def _context(text: Column, start: Column) -> Column:
-    """The two words before a span, with the signs that touch it."""
-    before = F.lower(F.substring(text, F.greatest(F.lit(1), start - 59), F.least(start, F.lit(60))))
-    return F.regexp_extract(before, r"(\S+\s+\S+\s+[^\sA-Za-z0-9]*)$", 1)
+def _evidence(text: Column, span: Column) -> Column:
+    """What surrounds a span: ``patterns``, an array of strings, and ``seed``, whether the value is known from the start."""
+    start, value = span["start"], span["value"]
+    before = F.lower(F.substring(text, F.greatest(F.lit(1), start - CONTEXT_CHARS + 1), F.least(start, F.lit(CONTEXT_CHARS))))
+    after = F.lower(F.substring(text, span["end"] + 1, F.lit(CONTEXT_CHARS)))
+
+    def patterns(b: Column) -> Column:
+        name = F.regexp_replace(F.regexp_extract(b, r"([\p{L}][\p{L}_-]*+\s*[:=]\s*[\"']?)$", 1), r"[\s\"']", "")
+        words = F.regexp_extract(b, r"(\S+\s+\S+\s+[^\sA-Za-z0-9]*)$", 1)
+        left, right = F.regexp_extract(b, r"(\S+\s+[^\sA-Za-z0-9]*)$", 1), F.regexp_extract(after, r"^([^\sA-Za-z0-9]*\s+\S+)", 1)
+        # Long mixtures of letters and digits are seldom words, so their shape tells something.
+        mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]") & (F.length(value) >= 12)
+        kinds = F.concat(F.when(value.rlike("[G-Zg-z]"), "letters").otherwise("hex"), F.when(value.contains("-"), "-").otherwise(""))
+        seed = (span["kind"] != LEARNED) | name.rlike(SECRET_NAME) | b.rlike(KEY_START) | value.rlike(KEY_FORMAT)
+        return F.struct(
+            F.array_compact(F.array(
+                F.when(words != "", F.concat(F.lit("before "), words)),
+                F.when(name != "", F.concat(F.lit("name "), name)),
+                F.when((left != "") & (right != ""), F.concat(F.lit("around "), left, F.lit("_"), right)),
+                F.when(mixed, F.concat_ws(" ", F.lit("shape"), kinds, F.length(value))))).alias("patterns"),
+            seed.alias("seed"))
+
+    return bind(before, patterns)
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        min_known: int = 3, min_share: float = 0.5) -> DataFrame:
     """One row per document: its id and ``spans``, an array of ``struct<start, rank, kind, end, value>``.
 
-    A context is trusted when at least ``min_known`` distinct known values
+    A pattern is trusted when at least ``min_known`` distinct known values
     and ``min_share`` of its distinct values are known; further identifiers
-    behind it get kind ``identifier``.  Learned spans never overlap fixed
-    ones, which always stay.  Null and empty texts have no spans; repeated
-    rows and ids each keep their own row.
+    with that pattern, and credentials among the seeds, get kind
+    ``identifier``.  Learned spans never overlap fixed ones, which always
+    stay.  Null and empty texts have no spans; repeated rows and ids each
+    keep their own row.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     t = F.coalesce(F.col(text), F.lit(""))
@@ -113,27 +141,28 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     others = F.filter(find_all(F.col("_text"), IDENTIFIER, LEARNED), lambda s: ~F.exists(
         "_fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
     found = found.withColumn("_others", F.when(F.col("_text").rlike("[0-9]"), others).otherwise(none))
-    near = F.transform(F.concat("_fixed", "_others"), lambda s: F.struct(_context(F.col("_text"), s["start"]).alias("context"), s.alias("span")))
+    near = F.transform(F.concat("_fixed", "_others"), lambda s: F.struct(_evidence(F.col("_text"), s).alias("evidence"), s.alias("span")))
     found = found.select(doc_id, F.xxhash64("_text").alias("_hash"), "_fixed", near.alias("_near")).checkpoint()
 
-    edges = found.select(F.explode("_near").alias("e")).where("e.context <> ''").groupBy(
-        F.col("e.context").alias("context"), F.lower("e.span.value").alias("value")).agg(
-        F.max((F.col("e.span.kind") != LEARNED).cast("int")).alias("known"))
-    edges = edges.checkpoint()
+    spans = found.select(F.explode("_near").alias("e")).groupBy(F.lower("e.span.value").alias("value"), F.col("e.evidence.patterns").alias("patterns"))
+    spans = spans.agg(F.max(F.col("e.evidence.seed").cast("int")).alias("known"))
+    # A value without any pattern keeps one row, for the seeds among them.
+    edges = spans.select(F.explode_outer("patterns").alias("pattern"), "value", "known")
+    edges = edges.groupBy("pattern", "value").agg(F.max("known").alias("known")).checkpoint()
     # Known values only ever increase, so the loop ends.
     while True:
-        scores = edges.groupBy("context").agg(F.sum("known").alias("k"), F.count("known").alias("n"))
-        trusted = scores.where((F.col("k") >= min_known) & (F.col("k") >= min_share * F.col("n")) & (F.col("k") < F.col("n"))).select("context")
+        scores = edges.where("pattern is not null").groupBy("pattern").agg(F.sum("known").alias("k"), F.count("known").alias("n"))
+        trusted = scores.where((F.col("k") >= min_known) & (F.col("k") >= min_share * F.col("n")) & (F.col("k") < F.col("n"))).select("pattern")
         trusted = trusted.checkpoint()
-        learned = edges.join(trusted, "context", "left_semi").where("known = 0").select("value").distinct()
+        learned = edges.join(trusted, "pattern", "left_semi").where("known = 0").select("value").distinct()
         if learned.isEmpty():
             break
         marked = edges.join(learned.withColumn("new", F.lit(1)), "value", "left")
-        edges = marked.select("context", "value", F.greatest("known", F.coalesce("new", F.lit(0))).alias("known")).checkpoint()
+        edges = marked.select("pattern", "value", F.greatest("known", F.coalesce("new", F.lit(0))).alias("known")).checkpoint()
 
-    values = edges.where("known = 1").select("context", "value")
+    values = edges.where("known = 1").select("value").distinct()
     extra = found.select(doc_id, "_hash", F.explode("_near").alias("e")).where(F.col("e.span.kind") == LEARNED)
-    extra = extra.withColumns({"context": F.col("e.context"), "value": F.lower("e.span.value")}).join(values, ["context", "value"], "left_semi")
+    extra = extra.withColumn("value", F.lower("e.span.value")).join(values, "value", "left_semi")
     extra = extra.groupBy(F.col(doc_id).alias("_id"), F.col("_hash").alias("_h")).agg(F.collect_set("e.span").alias("_extra"))
     joined = found.join(extra, found[doc_id].eqNullSafe(extra["_id"]) & (found["_hash"] == extra["_h"]), "left")
     return joined.select(doc_id, F.array_sort(F.concat("_fixed", F.coalesce("_extra", none))).alias("spans"))

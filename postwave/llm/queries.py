@@ -45,7 +45,7 @@ def personal_data_digest(spark: SparkSession, root: str) -> DataFrame:
     fixed = F.filter("spans", lambda s: s["kind"] != personal_data.LEARNED)
     return found.select(
         "doc_id", *[of(k) for k in personal_data.KINDS], F.sha2(personal_data.span_text(fixed), 256).alias("base_sha256"),
-        personal_data.span_text(F.col("spans")).alias("spans"))
+        personal_data.span_text(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def _learnable(docs: DataFrame) -> DataFrame:
