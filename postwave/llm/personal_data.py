@@ -28,12 +28,12 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A word with at least six letters and digits, one of them a digit.
-IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9][A-Za-z0-9-]{4,}+(?<=[A-Za-z0-9])"
+# A word with at least six letters and digits, one of them a digit; or an access key, which may have no digit.
+ACCESS_KEY = "(?:AKIA|ASIA)[0-9A-Z]{16}"
+IDENTIFIER = rf"(?<![A-Za-z0-9])(?:{ACCESS_KEY}(?![A-Za-z0-9])|(?=[A-Za-z]*+[0-9])[A-Za-z0-9][A-Za-z0-9-]{{4,}}+(?<=[A-Za-z0-9]))"
 # Names that credentials are assigned to, and the fixed beginnings of common access keys.
 SECRET_NAME = r"(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key)[:=]$"
 KEY_START = r"(?:^|[^a-z0-9])(?:gh[opsru]_|glpat-|sk_live_|sk_test_|xox[abprs]-)$"
-KEY_FORMAT = "^(?:AKIA|ASIA)[0-9A-Z]{16}$"
 # How many characters on either side of a value its patterns can use.
 CONTEXT_CHARS = 60
 BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?"
@@ -111,7 +111,7 @@ def _evidence(text: Column, span: Column) -> Column:
         # Long mixtures of letters and digits are seldom words, so their shape tells something.
         mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]") & (F.length(value) >= 12)
         kinds = F.concat(F.when(value.rlike("[G-Zg-z]"), "letters").otherwise("hex"), F.when(value.contains("-"), "-").otherwise(""))
-        seed = (span["kind"] != LEARNED) | name.rlike(SECRET_NAME) | b.rlike(KEY_START) | value.rlike(KEY_FORMAT)
+        seed = (span["kind"] != LEARNED) | name.rlike(SECRET_NAME) | b.rlike(KEY_START) | value.rlike(f"^{ACCESS_KEY}$")
         return F.struct(
             F.array_compact(F.array(
                 F.when(words != "", F.concat(F.lit("before "), words)),
@@ -140,7 +140,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     found = docs.select(F.col(doc_id), t.alias("_text")).withColumn("_fixed", fixed_spans(F.col("_text")))
     others = F.filter(find_all(F.col("_text"), IDENTIFIER, LEARNED), lambda s: ~F.exists(
         "_fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
-    found = found.withColumn("_others", F.when(F.col("_text").rlike("[0-9]"), others).otherwise(none))
+    found = found.withColumn("_others", F.when(F.col("_text").rlike("[0-9]|AKIA|ASIA"), others).otherwise(none))
     near = F.transform(F.concat("_fixed", "_others"), lambda s: F.struct(_evidence(F.col("_text"), s).alias("evidence"), s.alias("span")))
     found = found.select(doc_id, F.xxhash64("_text").alias("_hash"), "_fixed", near.alias("_near")).checkpoint()
 
