@@ -22,10 +22,11 @@ RULE_WORD = r"[\p{L}\p{N}_]+"
 
 def rule_terms(topics: DataFrame) -> DataFrame:
     """Split each topic's rule into ``(topic, alt, kind, value)`` rows, terms normalised."""
-    alts = topics.select("topic", F.posexplode(F.split(F.col("rule"), r"\s+OR\s+")).alias("alt", "text"))
-    terms = alts.select(
-        "topic", "alt", F.explode(F.regexp_extract_all(F.col("text"), F.lit(r'"[^"]*"|\S+'), 0)).alias("raw")
-    )
+    found = F.regexp_extract_all(F.col("rule"), F.lit(r'"[^"]*"|\S+'), F.lit(0))
+    # An OR inside a quoted phrase is one of its words.
+    numbered = F.transform(F.col("_terms"), lambda t, i: F.struct(
+        F.size(F.filter(F.slice("_terms", F.lit(1), i + 1), lambda x: x == "OR")).alias("alt"), t.alias("raw")))
+    terms = topics.select("topic", found.alias("_terms")).select("topic", F.inline(numbered)).where("raw <> 'OR'")
     kind = F.when(F.col("raw").startswith('"'), F.lit("phrase")).when(F.col("raw").startswith("#"), F.lit("tag")).otherwise(F.lit("word"))
     body = F.when(kind == "phrase", F.expr("substr(raw, 2, length(raw) - 2)")).when(kind == "tag", F.expr("substr(raw, 2)")).otherwise(F.col("raw"))
     return terms.select("topic", "alt", kind.alias("kind"), normalise(body).alias("value"))

@@ -113,8 +113,13 @@ def read_landed_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # A pattern, as a file stream takes a table that is a single file only by pattern.
-    tagged = tag_topics_by_folder(reader.parquet(f"{path[:-1]}[{path[-1]}]"), topics)
-    return tagged.select(*landed_columns(schema), "source_file", "topic", stamp_time(F.col("source_file")).alias("stamp"), "folder")
+    return tag_landed(reader.parquet(f"{path[:-1]}[{path[-1]}]"), topics, schema)
+
+
+def tag_landed(rows: DataFrame, topics: DataFrame, schema: str = LANDED_POST_DDL) -> DataFrame:
+    """Rows of a landed table with the columns of :func:`read_landing_stream`."""
+    return tag_topics_by_folder(rows, topics).select(
+        *landed_columns(schema), "source_file", "topic", stamp_time(F.col("source_file")).alias("stamp"), "folder")
 
 
 def _ddl(dt) -> str:

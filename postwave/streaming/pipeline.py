@@ -15,7 +15,10 @@ Tables are resolved on read:
 * current gold rows are the gold log rows whose ``(pk_id, batch_id)``
   equals a current silver row's, so an edit that changes the text or the
   language replaces or removes the post's gold rows;
-* the version history is the whole silver log, which compaction leaves alone.
+* the version history is the whole silver log, which compaction leaves alone,
+  or what the latest purge kept of it and the batches after that.
+
+Posts of removed authors (:mod:`postwave.streaming.purge`) are dropped from every batch.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,11 +85,20 @@ class PipelineTables:
     def manifest(self) -> str:
         return f"{self.root}/snapshot_manifest"
 
+    @property
+    def removed_authors(self) -> str:
+        return f"{self.root}/removed_authors"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
+def without_authors(rows: DataFrame, authors: DataFrame) -> DataFrame:
+    """Rows whose ``author_id`` is not in ``authors``; rows without an author stay."""
+    return rows.join(bounded_broadcast(authors.select("author_id").distinct()), "author_id", "left_anti").select(*rows.columns)
+
+
 def batch_versions(batch: DataFrame) -> DataFrame:
     """Silver rows of each post version of the batch, from its latest landing, with that ``stamp``.
 
@@ -116,7 +128,8 @@ def process_batch(
     gold: Collection[str] = GOLD,
 ) -> None:
     """Apply one micro-batch: gold first, silver last, each into its own ``batch_id`` folder."""
-    versions = batch_versions(batch).persist()
+    removed = read_existing(batch.sparkSession.read.parquet, tables.removed_authors)
+    versions = batch_versions(batch if removed is None else without_authors(batch, removed)).persist()
     # Rows to score carry their normalised text once, for both models and keyphrases.
     english = filter_language(batch_winners(versions), lang).withColumn("_norm", normalise(F.col("text"))).persist()
     try:
@@ -194,25 +207,46 @@ def create_tables(
 
 # ---- readers -------------------------------------------------------------------------
 
-def _latest_snapshot(spark: SparkSession, tables: PipelineTables) -> tuple[int, int, str] | None:
-    manifest = read_existing(spark.read.parquet, tables.manifest)
-    row = None if manifest is None else manifest.orderBy(F.col("version").desc()).first()
-    return None if row is None else (row.version, row.max_batch_id, row.folder)
+# ``purge`` and ``purge_batch_id`` name the latest purge, also in the rows of later compactions.
+MANIFEST_DDL = "version INT, max_batch_id BIGINT, folder STRING, purge STRING, purge_batch_id BIGINT"
+
 
+def latest_snapshot(spark: SparkSession, tables: PipelineTables) -> Row | None:
+    """The newest row of the manifest."""
+    manifest = read_existing(spark.read.schema(MANIFEST_DDL).parquet, tables.manifest)
+    return None if manifest is None else manifest.orderBy(F.col("version").desc()).first()
 
-def _log(spark: SparkSession, tables: PipelineTables, path: str, name: str) -> DataFrame:
+
+def record_snapshot(spark: SparkSession, tables: PipelineTables, max_batch_id: int, folder: str, purge: bool = False) -> int:
+    """Make a snapshot visible to readers; returns its version."""
+    last = latest_snapshot(spark, tables)
+    version = 1 if last is None else last.version + 1
+    purged = (folder, max_batch_id) if purge else (None, None) if last is None else (last.purge, last.purge_batch_id)
+    spark.createDataFrame([(version, max_batch_id, folder, *purged)], MANIFEST_DDL).coalesce(1).write.mode("append").parquet(tables.manifest)
+    return version
+
+
+def table_log(spark: SparkSession, tables: PipelineTables, path: str, name: str) -> DataFrame:
     """The rows of one table log that current reads must consider: the newest snapshot and later batches."""
     log = spark.read.parquet(path)
-    snap = _latest_snapshot(spark, tables)
+    snap = latest_snapshot(spark, tables)
     if snap is None:
         return log
-    _, max_batch, folder = snap
-    return spark.read.parquet(f"{folder}/{name}").unionByName(log.where(F.col("batch_id") > max_batch))
+    return spark.read.parquet(f"{snap.folder}/{name}").unionByName(log.where(F.col("batch_id") > snap.max_batch_id))
+
+
+def version_log(spark: SparkSession, tables: PipelineTables) -> DataFrame:
+    """Every silver row ever applied, but for those removed by a purge."""
+    log = spark.read.parquet(tables.silver_log)
+    snap = latest_snapshot(spark, tables)
+    if snap is None or snap.purge is None:
+        return log
+    return spark.read.parquet(f"{snap.purge}/versions").unionByName(log.where(F.col("batch_id") > snap.purge_batch_id))
 
 
 def current_silver_rows(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     """Latest silver row per ``pk_id``, with ``stamp`` and ``batch_id``."""
-    log = _log(spark, tables, tables.silver_log, "silver")
+    log = table_log(spark, tables, tables.silver_log, "silver")
     return apply_changes_scd1(log, ["pk_id"], log_order(log))
 
 
@@ -221,8 +255,8 @@ def current_silver(spark: SparkSession, tables: PipelineTables) -> DataFrame:
 
 
 def version_history(spark: SparkSession, tables: PipelineTables) -> DataFrame:
-    """Every version of each post with its validity interval, from the whole silver log."""
-    log = spark.read.parquet(tables.silver_log).where(F.col("created_at").isNotNull())
+    """Every version of each post with its validity interval, from all silver rows."""
+    log = version_log(spark, tables).where(F.col("created_at").isNotNull())
     latest = [F.col("stamp").desc_nulls_last(), F.col("topic").asc(), *page_order(log), F.col("batch_id").desc()]
     versions = apply_changes_scd1(log, ["pk_id", "id"], latest)
     return with_intervals(versions.withColumnsRenamed({"id": "vid", "created_at": "created_ts"})).select(
@@ -230,19 +264,19 @@ def version_history(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     )
 
 
-def _current_gold(spark: SparkSession, tables: PipelineTables, path: str, name: str) -> DataFrame:
+def current_gold(spark: SparkSession, tables: PipelineTables, name: str) -> DataFrame:
+    """The rows of one gold log that belong to current posts."""
+    path = {"predictions": tables.predictions_log, "keywords": tables.keywords_log}[name]
     keys = current_silver_rows(spark, tables).select("pk_id", "batch_id")
-    return _log(spark, tables, path, name).join(keys, ["pk_id", "batch_id"], "left_semi")
+    return table_log(spark, tables, path, name).join(keys, ["pk_id", "batch_id"], "left_semi")
 
 
 def current_predictions(spark: SparkSession, tables: PipelineTables) -> DataFrame:
-    return _current_gold(spark, tables, tables.predictions_log, "predictions").select(
-        *SILVER_COLUMNS, "class_general_label", "class_custom"
-    )
+    return current_gold(spark, tables, "predictions").select(*SILVER_COLUMNS, "class_general_label", "class_custom")
 
 
 def current_keywords(spark: SparkSession, tables: PipelineTables) -> DataFrame:
-    return _current_gold(spark, tables, tables.keywords_log, "keywords").select("topic", "id", "pk_id", "text", "entity", "score")
+    return current_gold(spark, tables, "keywords").select("topic", "id", "pk_id", "text", "entity", "score")
 
 
 def compact(spark: SparkSession, tables: PipelineTables, gold: Collection[str] = GOLD) -> int:
@@ -254,17 +288,12 @@ def compact(spark: SparkSession, tables: PipelineTables, gold: Collection[str] =
     stopped or between its batches.  Returns the new version.
     """
     max_batch = spark.read.parquet(tables.silver_log).agg(F.max("batch_id")).first()[0]
-    snap = _latest_snapshot(spark, tables)
-    version = 1 if snap is None else snap[0] + 1
     if max_batch is None:
-        return version - 1
+        snap = latest_snapshot(spark, tables)
+        return 0 if snap is None else snap.version
     # Each compaction writes a new folder; only the manifest row makes it visible.
-    folder = f"{tables.snapshots}/v{version}-{uuid.uuid4().hex[:12]}"
+    folder = f"{tables.snapshots}/{uuid.uuid4().hex[:12]}"
     current_silver_rows(spark, tables).write.parquet(f"{folder}/silver")
-    logs = {"predictions": tables.predictions_log, "keywords": tables.keywords_log}
     for name in gold:
-        _current_gold(spark, tables, logs[name], name).write.parquet(f"{folder}/{name}")
-    spark.createDataFrame([(version, int(max_batch), folder)], "version INT, max_batch_id BIGINT, folder STRING").write.mode(
-        "append"
-    ).parquet(tables.manifest)
-    return version
+        current_gold(spark, tables, name).write.parquet(f"{folder}/{name}")
+    return record_snapshot(spark, tables, int(max_batch), folder)
