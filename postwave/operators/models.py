@@ -85,6 +85,10 @@ class TermVoteModels:
     def vote_sql(self, norm_expr: str, model_expr: str) -> str:
         """SQL expression voting over already normalised text ``norm_expr`` with model ``model_expr``."""
         tokens = f"regexp_extract_all({norm_expr}, {_regex_sql(WORD_PATTERN)}, 0)"
+        terms = sorted({term for lexicon in self.lexicons.values() for term in lexicon})
+        if terms:
+            # Few words are terms: a set finds them at once, while a map is searched from its start.
+            tokens = f"filter({tokens}, t -> t IN ({', '.join(map(sql_string, terms))}))"
         votes = (
             f"flatten(transform({tokens}, t -> coalesce(try_element_at({self._map_sql()}, "
             f"concat({model_expr}, ' ', t)), array())))"

@@ -264,10 +264,10 @@ def version_history(spark: SparkSession, tables: PipelineTables) -> DataFrame:
     )
 
 
-def current_gold(spark: SparkSession, tables: PipelineTables, name: str) -> DataFrame:
-    """The rows of one gold log that belong to current posts."""
+def current_gold(spark: SparkSession, tables: PipelineTables, name: str, silver: DataFrame | None = None) -> DataFrame:
+    """The rows of one gold log that belong to current posts; ``silver`` may hold the current silver rows, if already found."""
     path = {"predictions": tables.predictions_log, "keywords": tables.keywords_log}[name]
-    keys = current_silver_rows(spark, tables).select("pk_id", "batch_id")
+    keys = (current_silver_rows(spark, tables) if silver is None else silver).select("pk_id", "batch_id")
     return table_log(spark, tables, path, name).join(keys, ["pk_id", "batch_id"], "left_semi")
 
 
@@ -295,5 +295,5 @@ def compact(spark: SparkSession, tables: PipelineTables, gold: Collection[str] =
     folder = f"{tables.snapshots}/{uuid.uuid4().hex[:12]}"
     current_silver_rows(spark, tables).write.parquet(f"{folder}/silver")
     for name in gold:
-        current_gold(spark, tables, name).write.parquet(f"{folder}/{name}")
+        current_gold(spark, tables, name, spark.read.parquet(f"{folder}/silver")).write.parquet(f"{folder}/{name}")
     return record_snapshot(spark, tables, int(max_batch), folder)

@@ -83,8 +83,10 @@ def purge_authors(
 
     write("versions", versions, rest.silver_log)
     write("silver", pipeline.current_silver_rows(spark, tables), rest.silver_log)
+    # Of the posts that no purged author touched, these are the current rows.
+    current = spark.read.parquet(f"{folder}/silver")
     for name in gold:
-        write(name, pipeline.current_gold(spark, tables, name), {"predictions": rest.predictions_log, "keywords": rest.keywords_log}[name])
+        write(name, pipeline.current_gold(spark, tables, name, current), {"predictions": rest.predictions_log, "keywords": rest.keywords_log}[name])
     pipeline.record_snapshot(spark, tables, batch_id, folder, purge=True)
     return True
 

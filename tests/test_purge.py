@@ -82,3 +82,15 @@ def test_equals_a_build_without_the_authors(spark, mixed, tmp_path, monkeypatch)
 def test_odd_rows(spark, odd):
     topics = read_table(spark, odd, "search_topics")
     assert rows(purge.purge_protected_authors(spark, odd)) == rows(current_posts_from(tag_topics_by_folder(kept_landed(spark, odd), topics)))
+
+
+def test_a_purge_finds_the_current_rows_once(spark, sf0001, tmp_path, monkeypatch):
+    out, calls = str(tmp_path / "out"), []
+    refresh.continuous_topic_refresh(spark, sf0001, out)
+    found = pipeline.current_silver_rows
+    monkeypatch.setattr(pipeline, "current_silver_rows", lambda *args: calls.append(1) or found(*args))
+    landed = read_table(spark, sf0001, "landed_posts")
+    authors = landed.select("author_id").where("author_id is not null").limit(1)
+    assert purge.purge_authors(spark, pipeline.PipelineTables(out), landed, read_table(spark, sf0001, "search_topics"),
+                               authors, gold.load_models(spark, sf0001), gold.routes(spark, sf0001))
+    assert len(calls) == 1
