@@ -51,24 +51,26 @@ def land_new_runs(spark: SparkSession, pages: DataFrame, states: DataFrame, out:
     """Land the poll runs that began after each folder's last one, and write the states after them; false when there are none."""
     last = bounded_broadcast(states.select("folder", "last_run"))
     runs_pages = with_runs(distinct_pages(pages)).join(last, "folder", "left").where("last_run is null or run_start > last_run").drop("last_run")
-    runs_pages = parse_pages(runs_pages).persist()
+    runs_pages = kept = runs = parse_pages(runs_pages).persist()
     try:
         if runs_pages.isEmpty():
             return False
         kept, runs = poll_runs(pages, states, runs_pages)
-        place = F.concat(F.lit('{"page_id":'), "page_id", F.lit(',"position":'), "position", F.lit(","), F.expr("substring(raw, 2)"))
-        write_landing(kept.withColumn("raw", place), f"{out}/landing", "data")
+        # Both are read several times below.
+        kept, runs = kept.persist(), runs.persist()
+        write_landing(kept, f"{out}/landing", "data", step)
         # A run's users and places land whole, also from its pages without a kept post.
         parsed = runs_pages.join(kept.select("folder", "run_start").distinct(), ["folder", "run_start"], "left_semi")
         for kind in ("users", "places"):
-            write_landing(unpack_includes(parsed, kind, ["folder", "stamp"]), f"{out}/landing", kind)
+            write_landing(unpack_includes(parsed, kind, ["folder", "stamp"]).drop("position"), f"{out}/landing", kind, step)
         polled = runs.groupBy("folder").agg(F.max("run_start").alias("new_run")).join(run_status(runs).withColumnRenamed("status", "new_status"), "folder")
         after = states.drop("max_id").join(polled, "folder", "full").join(new_cursors(runs, states), "folder", "left")
         after.select("folder", "max_id", F.coalesce("new_run", "last_run").alias("last_run"), F.coalesce("new_status", "status").alias("status")) \
             .write.mode("overwrite").parquet(f"{out}/steps/{step}")
         return True
     finally:
-        runs_pages.unpersist()
+        for held in (runs_pages, kept, runs):
+            held.unpersist()
 
 
 def refresh_tables(spark: SparkSession, root: str, out: str) -> pipeline.PipelineTables:

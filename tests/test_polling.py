@@ -96,3 +96,15 @@ def test_nothing_polled_yet(spark, sf0001, tmp_path):
         read_table(spark, sf0001, name).write.parquet(f"{root}/{name}.parquet")
     read_table(spark, sf0001, "search_pages").where("false").write.parquet(f"{root}/search_pages.parquet")
     assert polling.poll_to_gold(spark, root, str(tmp_path / "out")).count() == 0
+
+
+def test_runs_of_a_step_share_files_and_keep_their_stamp(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    polling.poll_to_gold(spark, sf0001, out)
+    kept, _ = pages.poll_runs(read_table(spark, sf0001, "search_pages"), read_table(spark, sf0001, "poll_cursors"))
+    landed = spark.read.json(f"{out}/landing/data")
+    assert {f.rsplit("/", 2)[1] for f in landed.inputFiles()} == {"step=1"}
+    path = F.concat(F.lit("landing/"), "folder", F.lit("/data/"), "stamp", F.lit(".json"))
+    assert rows(landed.select("source_file", "page_id", "position", "id")) == rows(kept.select(path.alias("source_file"), "page_id", "position", "post.id"))
+    users = spark.read.json(f"{out}/landing/users")
+    assert users.where("source_file is null or id is null").isEmpty() and not users.isEmpty()
