@@ -15,6 +15,7 @@ import sys
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The classifier learns from at most this many labelled documents.
 SAMPLE_TEXTS = 4_000
+SAMPLE_PARTS = 8
 VOCABULARY = 20_000
 
 
@@ -42,15 +44,27 @@ class DomainClassifier:
     weights: dict[str, np.ndarray]
     intercept: np.ndarray
 
+    @cached_property
+    def _number(self) -> dict[str, int]:
+        return {word: i for i, word in enumerate(self.weights)}
+
+    @cached_property
+    def _table(self) -> np.ndarray:
+        return np.array(list(self.weights.values()))
+
     def probabilities(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Word count of each text, and its probability for each domain."""
-        count = np.zeros(len(texts), np.int64)
-        score = np.tile(self.intercept, (len(texts), 1))
+        count, held = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        known: list[int] = []
         for i, text in enumerate(texts):
             words = (text or "").split()
-            count[i] = len(words)
-            for word in self.weights.keys() & set(words):
-                score[i] += self.weights[word]
+            count[i], before = len(words), len(known)
+            known.extend(self._number[word] for word in self._number.keys() & set(words))
+            held[i] = len(known) - before
+        score = np.tile(self.intercept, (len(texts), 1))
+        if known:
+            row, weights = np.repeat(np.arange(len(texts)), held), self._table[known]
+            score += np.stack([np.bincount(row, w, len(texts)) for w in weights.T], axis=1)
         if not self.domains:
             return count, score
         score = np.exp(score - score.max(axis=1, keepdims=True))
@@ -68,6 +82,8 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id",
     ids = labelled.select(F.col(doc_id).alias("id"), F.col(domain).alias("domain")).dropna()
     sample = ids.orderBy(F.xxhash64("id", "domain"), "id", "domain").limit(sample_texts)
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("text").rlike(r"\S")).join(F.broadcast(sample), "id").checkpoint()
+    # The sample is small, but comes in as many parts as all texts; each of the many passes would visit them all.
+    rows = rows.coalesce(SAMPLE_PARTS).checkpoint()
     learned = rows.count()
     if learned == 0:
         return DomainClassifier([], {}, np.zeros(0))
@@ -167,6 +183,8 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str
                                        "shares": pa.array(list(share), pa.list_(pa.float64()))})
 
     scored = rows.mapInArrow(classify, f"id {id_type}, n_tokens long, draw long, shares array<double>").checkpoint()
+    # The scores are far smaller than the texts, so a pass over them needs no more tasks than can run at once.
+    narrow = scored.coalesce(max(8, docs.sparkSession.sparkContext.defaultParallelism))
 
     kept = classifier.domains.index(keep) if keep else None
 
@@ -180,7 +198,7 @@ def fit_mixture(docs: DataFrame, classifier: DomainClassifier, weights: dict[str
                 least += (_least(share, kept) * count) @ share
             yield pa.record_batch({"domain": np.arange(domains), "tokens": total, "least": least})
 
-        sums = scored.mapInArrow(run, "domain long, tokens double, least double").groupBy("domain").agg(F.sum("tokens"), F.sum("least")).collect()
+        sums = narrow.mapInArrow(run, "domain long, tokens double, least double").groupBy("domain").agg(F.sum("tokens"), F.sum("least")).collect()
         found = np.array(sorted(map(tuple, sums))) if sums else np.zeros((domains, 3))
         return found[:, 1], found[:, 2]
 
